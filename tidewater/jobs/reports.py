@@ -59,16 +59,6 @@ def report_run(spark: SparkSession, data_dir: str, run_at: int | None = None) ->
     return result[SUMMARY_FOLDER]
 
 
-def resumed_report_run(spark: SparkSession, data_dir: str, run_at: int | None = None,
-                       run_id: str = "run-1") -> DataFrame:
-    """A run with a run id, resumed: complete reports are read back, the rest computed."""
-    out = new_work_dir(spark, "resumable")
-    result = run_reports(spark, table_path(data_dir, "sales_records"),
-                         table_path(data_dir, "user_events"), out, at=run_at,
-                         run_id=run_id, resume=True)
-    return result[SUMMARY_FOLDER]
-
-
 def report_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily report, then read its CSV part files back as declared."""
     folder = f"{new_work_dir(spark, 'readback')}/{DAILY_SALES_FOLDER}"

@@ -314,3 +314,54 @@ FROM user_events
 
 SALES_ROWS_SQL = "SELECT date, region, product, quantity, price, sales_rep FROM sales_records"
 EVENT_ROWS_SQL = "SELECT user_id, event_type, timestamp, page, session_id, device_type FROM user_events"
+
+LINE_REVENUE_SQL = """
+SELECT date, region, CAST(quantity * price AS DOUBLE) AS revenue FROM sales_records
+"""
+
+ROUNDED_FEE_SQL = """
+SELECT date, region, CAST(ROUND(price * 0.075, 2) AS DOUBLE) AS fee FROM sales_records
+"""
+
+METRIC_STRINGS_SQL = """
+SELECT date, region, CAST(CAST(SUM(quantity) AS BIGINT) AS VARCHAR) AS quantity,
+       CAST(CAST(ROUND(SUM(quantity * price), 2) AS DECIMAL(38, 2)) AS VARCHAR) AS revenue
+FROM sales_records GROUP BY date, region
+"""
+
+SALES_ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM sales_records"
+
+DAILY_QUANTITY_SQL = """
+SELECT date, region, CAST(SUM(quantity) AS BIGINT) AS total_quantity
+FROM sales_records GROUP BY date, region
+"""
+
+DAILY_REVENUE_SQL = """
+SELECT date, region, CAST(ROUND(SUM(quantity * price), 2) AS DOUBLE) AS total_revenue
+FROM sales_records GROUP BY date, region
+"""
+
+DEVICE_EVENT_COUNTS_SQL = """
+SELECT device_type, event_type, COUNT(*) AS event_count FROM user_events GROUP BY device_type, event_type
+"""
+
+DEVICE_DISTINCT_COUNTS_SQL = """
+SELECT device_type, event_type, COUNT(DISTINCT user_id) AS unique_users,
+       COUNT(DISTINCT session_id) AS unique_sessions
+FROM user_events GROUP BY device_type, event_type
+"""
+
+DAILY_PREVIEW_SQL = """
+SELECT date, region,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       CAST(ROUND(SUM(quantity * price), 2) AS DOUBLE) AS total_revenue,
+       COUNT(*) AS transaction_count
+FROM sales_records
+GROUP BY date, region
+ORDER BY date NULLS FIRST, region NULLS FIRST
+LIMIT 5
+"""
+
+SCANNED_SALES_SQL = """
+SELECT date, region, product, quantity, CAST(price AS DOUBLE) AS price, sales_rep FROM sales_records
+"""

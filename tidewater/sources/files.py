@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stage_lines(lines: DataFrame, folder: str) -> None:
+def stage_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write each file of a ``(file_path, line_no, line)`` table as a real file.
 
     Each file becomes ``folder/file_path=<escaped path>/part-*.txt`` whose
     bytes are its lines in order, each followed by ``\\n``.  Rows are hash
     partitioned by file and sorted by line within each task, so every file
     is written by exactly one task and different files in parallel.
+    ``mode="append"`` adds files to a folder that already holds some.
     """
     (lines.repartition("file_path")
      .sortWithinPartitions("file_path", "line_no")
      .select("file_path", "line")
-     .write.mode("overwrite").partitionBy("file_path").text(folder))
+     .write.mode(mode).partitionBy("file_path").text(folder))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
@@ -31,3 +32,16 @@ def list_files(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     listed = reader.load(folder)
     keep = [c for c in listed.columns if c not in ("content", "modificationTime", "length")]
     return listed.select(*keep, F.col("length").alias("bytes"))
+
+
+def staged_path(path_col: str = "path") -> Column:
+    """The landed file path of a file written by ``stage_lines``.
+
+    ``path_col`` is a file URI such as ``_metadata.file_path``: the folder
+    name is escaped once as a partition value and once more as a URI, so
+    it is decoded twice.  A ``+`` is kept as it is, not read as a space.
+    """
+    segment = F.regexp_extract(F.col(path_col), r"/file_path=([^/]*)/[^/]*$", 1)
+    for _ in range(2):
+        segment = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    return segment
