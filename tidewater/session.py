@@ -22,6 +22,9 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     Adaptive execution re-plans joins and shuffles at run time (broadcasts
     only sides measured small, splits skewed partitions, coalesces tiny
     ones).  Times are kept without a zone, so the session zone is UTC.
+    Streaming state lives in RocksDB, which spills to local disk and
+    checkpoints incrementally, because exact distinct counts keep every
+    (group, value) pair as state.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +35,8 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
