@@ -84,3 +84,13 @@ def test_declared_schema_rejects_swapped_columns(spark, scratch):
     write_csv(df, f"{scratch}/swap", single_file=False)
     with pytest.raises(Exception):
         read_csv(spark, f"{scratch}/swap", SALES_SCHEMA).collect()
+
+
+def test_published_table_is_replaced_and_readable_from_a_later_session(spark, scratch):
+    from tidewater.plans.warehouse import publish, table_row_counts
+    df = _sales(spark)
+    publish(df, "sales_copy", f"{scratch}/wh/sales_copy")
+    publish(df, "sales_copy", f"{scratch}/wh/sales_copy")
+    later = spark.newSession()
+    assert later.sql("SELECT COUNT(*) FROM sales_copy").collect()[0][0] == df.count()
+    assert table_row_counts(later, ["sales_copy"]).collect()[0]["row_count"] == df.count()
