@@ -36,3 +36,9 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     inner = qualified(spark, path).rstrip("/")
     outer = qualified(spark, folder).rstrip("/")
     return inner == outer or inner.startswith(outer + "/")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (never one given by a caller)."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)
