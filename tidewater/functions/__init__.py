@@ -2,7 +2,7 @@
 
 from tidewater.functions.money import line_revenue, revenue_sum, round_money, to_double
 from tidewater.functions.text import metric_text, money_text
-from tidewater.functions.clock import run_timestamp
+from tidewater.functions.clock import run_timestamp, wall_clock_instant
 
 __all__ = [
     "line_revenue",
@@ -12,4 +12,5 @@ __all__ = [
     "metric_text",
     "money_text",
     "run_timestamp",
+    "wall_clock_instant",
 ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.arrival import with_arrival_order
 from tidewater.plans import reports as R
 from tidewater.plans import rollups
 from tidewater.sources.tables import sales_records, user_events
@@ -84,3 +85,8 @@ def distinct_users_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.repeated_input_rows(sales_records(spark, data_dir), user_events(spark, data_dir))
+
+
+def event_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per lateness bucket, in the table's arrival (row) order."""
+    return rollups.event_arrival_lateness(with_arrival_order(user_events(spark, data_dir)))

@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import line_revenue, revenue_sum, round_money, to_double
+from tidewater.functions import (
+    line_revenue,
+    revenue_sum,
+    round_money,
+    to_double,
+    wall_clock_instant,
+)
+from tidewater.operators.arrival import BLOCK_ROWS as ARRIVAL_BLOCK_ROWS
+from tidewater.operators.arrival import latest_before
 from tidewater.operators import (
     aggregate,
     approx_distinct,
@@ -365,3 +373,26 @@ LIMIT 5
 SCANNED_SALES_SQL = """
 SELECT date, region, product, quantity, CAST(price AS DOUBLE) AS price, sales_rep FROM sales_records
 """
+
+
+def event_arrival_lateness(events: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """How late events arrive, in buckets, to size a stream's lateness allowance.
+
+    ``events`` must carry its arrival order (see ``with_arrival_order``).
+    An event is late by how far its time lies behind the latest event time
+    that arrived before it.  Buckets: ``in_order`` (not behind), ``minutes``
+    (under an hour), ``hours`` (under a day), ``days``.  One row per bucket
+    with events, their count and the largest lateness in whole seconds.
+    """
+    timed = events.select("_file", "_row",
+                          F.unix_micros(wall_clock_instant("timestamp")).alias("t"))
+    marked = latest_before(timed, "t", block_rows or ARRIVAL_BLOCK_ROWS)
+    behind = F.coalesce(F.greatest(F.col("latest_before") - F.col("t"), F.lit(0)), F.lit(0))
+    seconds = F.floor(behind / 1_000_000).cast("bigint")
+    bucket = (F.when(behind == 0, "in_order")
+              .when(seconds < 3600, "minutes")
+              .when(seconds < 86400, "hours")
+              .otherwise("days"))
+    return (marked.select(bucket.alias("lateness_bucket"), seconds.alias("s"))
+            .groupBy("lateness_bucket")
+            .agg(rows().alias("event_count"), F.max("s").alias("max_lateness_seconds")))
