@@ -90,3 +90,8 @@ def repeated_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per lateness bucket, in the table's arrival (row) order."""
     return rollups.event_arrival_lateness(with_arrival_order(user_events(spark, data_dir)))
+
+
+def sales_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines per lateness bucket, in the table's arrival (row) order."""
+    return rollups.sales_arrival_lateness(with_arrival_order(sales_records(spark, data_dir)))

@@ -396,3 +396,26 @@ def event_arrival_lateness(events: DataFrame, block_rows: int | None = None) ->
     return (marked.select(bucket.alias("lateness_bucket"), seconds.alias("s"))
             .groupBy("lateness_bucket")
             .agg(rows().alias("event_count"), F.max("s").alias("max_lateness_seconds")))
+
+
+def sales_arrival_lateness(sales: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """How many days behind the feed's latest earlier sale date sale lines arrive.
+
+    ``sales`` must carry its arrival order (see ``with_arrival_order``).
+    Buckets: ``in_order`` (not behind), ``1_7_days``, ``8_30_days``,
+    ``over_30_days``, and ``no_date`` for lines without a date (they do
+    not move the feed's clock).  One row per bucket with lines, their
+    count and the largest lateness in days.
+    """
+    dated = sales.select("_file", "_row", F.unix_date(F.col("date")).alias("d"))
+    marked = latest_before(dated, "d", block_rows or ARRIVAL_BLOCK_ROWS)
+    behind = F.coalesce(F.greatest(F.col("latest_before") - F.col("d"), F.lit(0)), F.lit(0))
+    bucket = (F.when(F.col("d").isNull(), "no_date")
+              .when(behind == 0, "in_order")
+              .when(behind <= 7, "1_7_days")
+              .when(behind <= 30, "8_30_days")
+              .otherwise("over_30_days"))
+    days = F.when(F.col("d").isNotNull(), behind).cast("bigint")
+    return (marked.select(bucket.alias("lateness_bucket"), days.alias("b"))
+            .groupBy("lateness_bucket")
+            .agg(rows().alias("row_count"), F.max("b").alias("max_lateness_days")))
