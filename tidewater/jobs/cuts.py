@@ -95,3 +95,11 @@ def event_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines per lateness bucket, in the table's arrival (row) order."""
     return rollups.sales_arrival_lateness(with_arrival_order(sales_records(spark, data_dir)))
+
+
+def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.region_name_variants(sales_records(spark, data_dir))
+
+
+def rep_home_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.rep_home_regions(sales_records(spark, data_dir))

@@ -8,7 +8,7 @@ directly with the same measures as the reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -419,3 +419,55 @@ def sales_arrival_lateness(sales: DataFrame, block_rows: int | None = None) -> D
     return (marked.select(bucket.alias("lateness_bucket"), days.alias("b"))
             .groupBy("lateness_bucket")
             .agg(rows().alias("row_count"), F.max("b").alias("max_lateness_days")))
+
+
+def region_name_variants(sales: DataFrame) -> DataFrame:
+    """Raw region spellings per region name once case and outer spaces are ignored.
+
+    The reports keep spellings apart, so ``'Lindmoor '`` and ``'lindmoor'``
+    are separate groups; this lists every spelling with its rows so a
+    team can see how much each variant carries.  Null stays null.
+    """
+    return (sales.groupBy("region").agg(rows().alias("row_count"))
+            .select(F.lower(F.trim("region")).alias("region_name"), "region", "row_count"))
+
+
+def rep_home_regions(sales: DataFrame) -> DataFrame:
+    """Each sales rep's home region: where the rep has the most sale lines.
+
+    Ties go to the region that sorts first (nulls first).  ``home_share``
+    is the home region's share of the rep's lines.  Lines are counted per
+    (rep, region) first, so each rep's ranking sees only a handful of rows.
+    """
+    pairs = sales.groupBy("sales_rep", "region").agg(rows().alias("lines"))
+    by_rep = Window.partitionBy("sales_rep")
+    ranked = Window.partitionBy("sales_rep").orderBy(F.col("lines").desc(),
+                                                     F.col("region").asc_nulls_first())
+    rep_region = pairs.select(
+        "*", F.sum("lines").over(by_rep).alias("rep_lines"),
+        F.count(F.lit(1)).over(by_rep).alias("region_count"),
+        F.row_number().over(ranked).alias("_rank"))
+    return rep_region.where(F.col("_rank") == 1).select(
+        "sales_rep", F.col("region").alias("home_region"), F.col("lines").alias("home_lines"),
+        F.col("rep_lines").cast("bigint").alias("rep_lines"), "region_count",
+        (F.col("lines") / F.col("rep_lines")).alias("home_share"))
+
+
+REGION_NAME_VARIANTS_SQL = """
+SELECT lower(trim(region)) AS region_name, region, COUNT(*) AS row_count
+FROM sales_records GROUP BY region
+"""
+
+REP_HOME_REGIONS_SQL = """
+WITH pairs AS (
+  SELECT sales_rep, region, COUNT(*) AS lines FROM sales_records GROUP BY sales_rep, region
+), ranked AS (
+  SELECT *, SUM(lines) OVER (PARTITION BY sales_rep) AS rep_lines,
+         COUNT(*) OVER (PARTITION BY sales_rep) AS region_count,
+         ROW_NUMBER() OVER (PARTITION BY sales_rep ORDER BY lines DESC, region ASC NULLS FIRST) AS rk
+  FROM pairs
+)
+SELECT sales_rep, region AS home_region, lines AS home_lines, CAST(rep_lines AS BIGINT) AS rep_lines,
+       region_count, CAST(lines AS DOUBLE) / rep_lines AS home_share
+FROM ranked WHERE rk = 1
+"""
