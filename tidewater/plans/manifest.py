@@ -26,7 +26,7 @@ def landing_manifest(spark: SparkSession, lines: DataFrame, landing_folder: str,
     staged = (list_files(spark, landing_folder)
               .groupBy("file_path").agg(F.sum("bytes").cast("bigint").alias("bytes")))
     line_counts = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("line_count"))
-    record_counts = (records(clean_lines(lines), block_lines)
+    record_counts = (records(clean_lines(lines), block_lines, checkpoint=True)
                      .groupBy("file_path").agg(F.count(F.lit(1)).alias("record_count")))
     kind = F.regexp_extract("file_path", r"^landing/([^/]+)/", 1)
     return (staged.join(line_counts, "file_path", "left")
