@@ -47,3 +47,18 @@ def test_cached_aggregate_is_reused(spark, sf001):
     with cached(R.device_analysis_unsorted(user_events(spark, sf001))) as device:
         device.count()
         assert "InMemoryTableScan" in _plan(R.event_totals(device))
+
+
+def test_distinct_counts_pre_aggregate_on_key_and_value(spark, sf001):
+    from tidewater.plans import rollups as U
+    plan = _plan(U.user_activity_counts(user_events(spark, sf001)))
+    lines = [line.strip() for line in plan.splitlines()]
+    expand = next(i for i, line in enumerate(lines) if "Expand" in line)
+    # Above the expansion: a partial aggregate keyed by user and the distinct
+    # value, then the first shuffle on those keys, so a hot user spreads.
+    above = lines[:expand]
+    partial = [line for line in above if line.lstrip("+- :").startswith("HashAggregate")
+               and "session_id" in line and "device_type" in line]
+    assert partial
+    assert any("Exchange hashpartitioning(user_id" in line and "session_id" in line
+               for line in above)
