@@ -94,3 +94,25 @@ def test_published_table_is_replaced_and_readable_from_a_later_session(spark, sc
     later = spark.newSession()
     assert later.sql("SELECT COUNT(*) FROM sales_copy").collect()[0][0] == df.count()
     assert table_row_counts(later, ["sales_copy"]).collect()[0]["row_count"] == df.count()
+
+
+def test_staged_files_read_back_in_many_splits(spark, scratch, sf001):
+    from tidewater.sources.files import read_staged_lines, stage_lines
+    from tidewater.sources.tables import landing_lines
+    lines = landing_lines(spark, sf001)
+    stage_lines(lines, f"{scratch}/landing")
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(k) for k in keys]
+    try:
+        for k in keys:
+            spark.conf.set(k, "700")
+        back = read_staged_lines(spark, f"{scratch}/landing")
+        assert back.rdd.getNumPartitions() > 20
+        got = sorted(tuple(r) for r in back.collect())
+    finally:
+        for k, v in zip(keys, before):
+            spark.conf.set(k, v)
+    # The text reader drops a byte-order mark at the start of a file.
+    want = sorted((p, n, line[1:] if n == 1 and line.startswith("\ufeff") else line)
+                  for p, n, line in lines.collect())
+    assert got == want

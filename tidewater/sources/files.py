@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,49 @@ def staged_path(path_col: str = "path") -> Column:
     for _ in range(2):
         segment = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
     return segment
+
+
+def split_lines(reader_output: DataFrame) -> DataFrame:
+    """Text rows of a file read as ``(path, start, line)`` from a splittable read.
+
+    ``reader_output`` is a text read (one row per ``\\n``-terminated line).
+    ``path`` is the file and ``start`` the byte offset of the split that
+    read the line (a line belongs to the split it starts in).
+    """
+    return reader_output.select(F.col("_metadata.file_path").alias("path"),
+                                F.col("_metadata.file_block_start").alias("start"),
+                                F.col("value").alias("line"))
+
+
+def number_lines(split: DataFrame) -> DataFrame:
+    """Number the lines of ``split_lines`` output within each file, from 1.
+
+    A split's lines come in file order in one task, so
+    ``monotonically_increasing_id`` is consecutive inside it.  Counting
+    each split's lines (one row per split) and summing the counts of the
+    file's earlier splits gives every split its offset; the lines never
+    leave their task except to meet that small table.  Both uses of the
+    input scan the same files with the same splits, so the ids agree.
+    Returns ``(path, line_no, line)``.
+    """
+    seq = split.withColumn("seq", F.monotonically_increasing_id())
+    per_split = seq.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"),
+                                                F.min("seq").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_split = per_split.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    line_no = (F.col("offset") + F.col("seq") - F.col("first") + 1).cast("int")
+    return seq.join(per_split.select("path", "start", "first", "offset"), ["path", "start"]) \
+        .select("path", line_no.alias("line_no"), "line")
+
+
+def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read files written by ``stage_lines`` back as ``(file_path, line_no, line)``.
+
+    Files are read in splits, so a large file is read by many tasks.
+    """
+    text = (spark.read.format("text").option("lineSep", "\n")
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
+            .load(folder))
+    numbered = number_lines(split_lines(text))
+    return numbered.select(staged_path("path").alias("file_path"), "line_no", "line")

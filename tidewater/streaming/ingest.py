@@ -17,7 +17,7 @@ from tidewater.plans.ingest import ingested_schema, refuse_inside
 from tidewater.plans.landing import checked_records, rejected_rows, valid_rows
 from tidewater.sources.landing import BLOCK_LINES
 from tidewater.streaming.snapshots import batch_folder
-from tidewater.streaming.sources import explode_lines, landed_file_stream
+from tidewater.streaming.sources import landed_file_stream, numbered_batch
 
 
 def start_landed_ingest(spark: SparkSession, kind: str, landing_folder: str, destination: str,
@@ -33,7 +33,7 @@ def start_landed_ingest(spark: SparkSession, kind: str, landing_folder: str, des
     refuse_inside(spark, landing_folder, destination, quarantine, checkpoint)
 
     def ingest_batch(files: DataFrame, batch_id: int) -> None:
-        checked = checked_records(explode_lines(files), kind, block_lines).persist()
+        checked = checked_records(numbered_batch(files), kind, block_lines).persist()
         try:
             valid_rows(checked, kind).write.mode("overwrite").parquet(
                 batch_folder(destination, batch_id))
