@@ -100,7 +100,11 @@ def test_staged_files_read_back_in_many_splits(spark, scratch, sf001):
     from tidewater.sources.files import read_staged_lines, stage_lines
     from tidewater.sources.tables import landing_lines
     lines = landing_lines(spark, sf001)
-    stage_lines(lines, f"{scratch}/landing")
+    stage_lines(lines, f"{scratch}/landing", partitions=40)
+    folders = [d for d in os.listdir(f"{scratch}/landing") if d.startswith("file_path=")]
+    parts = [len([f for f in os.listdir(f"{scratch}/landing/{d}") if f.startswith("part-")])
+             for d in folders]
+    assert len(folders) == lines.select("file_path").distinct().count() and max(parts) > 1
     keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
     before = [spark.conf.get(k) for k in keys]
     try:

@@ -6,17 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def stage_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write each file of a ``(file_path, line_no, line)`` table as a real file.
-
-    Each file becomes ``folder/file_path=<escaped path>/part-*.txt`` whose
-    bytes are its lines in order, each followed by ``\\n``.  Rows are hash
-    partitioned by file and sorted by line within each task, so every file
-    is written by exactly one task and different files in parallel.
+def stage_lines(lines: DataFrame, folder: str, mode: str = "overwrite", whole_files: bool = False,
+                partitions: int | None = None) -> None:
+    """Write each file of a ``(file_path, line_no, line)`` table as real files.
+
+    Each file becomes the folder ``folder/file_path=<escaped path>/`` whose
+    part files, in part-number order, hold its lines in order, each
+    followed by ``\\n``.  By default rows are range partitioned on
+    (file, line): Spark samples the keys and cuts them into ranges of
+    similar size, so a very large file is written by several tasks as
+    consecutive parts while small files share a task.  ``partitions`` fixes
+    the number of ranges.  With ``whole_files`` every file is written by one
+    task as one part, for readers that take whole files at a time.
     ``mode="append"`` adds files to a folder that already holds some.
     """
-    (lines.repartition("file_path")
-     .sortWithinPartitions("file_path", "line_no")
+    if whole_files:
+        spread = lines.repartition("file_path")
+    elif partitions:
+        spread = lines.repartitionByRange(partitions, "file_path", "line_no")
+    else:
+        spread = lines.repartitionByRange("file_path", "line_no")
+    (spread.sortWithinPartitions("file_path", "line_no")
      .select("file_path", "line")
      .write.mode(mode).partitionBy("file_path").text(folder))
 
@@ -48,7 +58,7 @@ def staged_path(path_col: str = "path") -> Column:
 
 
 def split_lines(reader_output: DataFrame) -> DataFrame:
-    """Text rows of a file read as ``(path, start, line)`` from a splittable read.
+    """Text rows of files read as ``(path, start, line)`` from a splittable read.
 
     ``reader_output`` is a text read (one row per ``\\n``-terminated line).
     ``path`` is the file and ``start`` the byte offset of the split that
@@ -59,26 +69,38 @@ def split_lines(reader_output: DataFrame) -> DataFrame:
                                 F.col("value").alias("line"))
 
 
-def number_lines(split: DataFrame) -> DataFrame:
-    """Number the lines of ``split_lines`` output within each file, from 1.
+def part_number(path_col: str = "path") -> Column:
+    """The task number in a Spark part file name (``part-00007-...``)."""
+    return F.regexp_extract(F.col(path_col), r"/part-(\d+)[^/]*$", 1).cast("bigint")
+
+
+def number_lines(split: DataFrame, file: Column, part: Column) -> DataFrame:
+    """Number the lines of ``split_lines`` output within each logical file, from 1.
 
-    A split's lines come in file order in one task, so
-    ``monotonically_increasing_id`` is consecutive inside it.  Counting
-    each split's lines (one row per split) and summing the counts of the
-    file's earlier splits gives every split its offset; the lines never
-    leave their task except to meet that small table.  Both uses of the
-    input scan the same files with the same splits, so the ids agree.
-    Returns ``(path, line_no, line)``.
+    ``file`` names the logical file a physical file belongs to and ``part``
+    orders its physical files.  A split's lines come in file order in one
+    task, so ``monotonically_increasing_id`` is consecutive inside it.
+    Counting each split's lines (one row per split) and summing the counts
+    of the logical file's earlier splits gives every split its offset; the
+    lines meet only that small table.  Both uses of the input scan the same
+    files with the same splits, so the ids agree.  Returns
+    ``(file_path, line_no, line)``.
     """
-    seq = split.withColumn("seq", F.monotonically_increasing_id())
-    per_split = seq.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"),
-                                                F.min("seq").alias("first"))
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(
+    seq = split.select("*", file.alias("file_path"), part.alias("part"),
+                       F.monotonically_increasing_id().alias("seq"))
+    per_split = seq.groupBy("file_path", "part", "path", "start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"))
+    earlier = Window.partitionBy("file_path").orderBy("part", "start").rowsBetween(
         Window.unboundedPreceding, -1)
     per_split = per_split.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     line_no = (F.col("offset") + F.col("seq") - F.col("first") + 1).cast("int")
-    return seq.join(per_split.select("path", "start", "first", "offset"), ["path", "start"]) \
-        .select("path", line_no.alias("line_no"), "line")
+    joined = seq.join(per_split.select("path", "start", "first", "offset"), ["path", "start"])
+    return joined.select("file_path", line_no.alias("line_no"), "line")
+
+
+def number_staged_lines(split: DataFrame) -> DataFrame:
+    """``number_lines`` for files written by ``stage_lines``."""
+    return number_lines(split, staged_path("path"), part_number("path"))
 
 
 def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,5 +111,4 @@ def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
     text = (spark.read.format("text").option("lineSep", "\n")
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
             .load(folder))
-    numbered = number_lines(split_lines(text))
-    return numbered.select(staged_path("path").alias("file_path"), "line_no", "line")
+    return number_staged_lines(split_lines(text))
