@@ -120,3 +120,42 @@ def test_staged_files_read_back_in_many_splits(spark, scratch, sf001):
     want = sorted((p, n, line[1:] if n == 1 and line.startswith("\ufeff") else line)
                   for p, n, line in lines.collect())
     assert got == want
+
+
+def test_landed_folder_read_as_lines_and_ingested(spark, scratch):
+    from tidewater.plans.ingest import ingest_landed
+    from tidewater.plans.landing import checked_records, valid_rows
+    from tidewater.sources.files import read_landed_files
+    from tidewater.schemas import LANDING_LINES_SCHEMA
+    # Made-up landed drops written at their own paths, one with a space in its name.
+    drops = {
+        "landing/sales/dt=2024-01-01/drop 1.csv":
+            'date,region,product,quantity,price,sales_rep\r\n2024-01-01,N,"a,\nb",2,1.5,r\r\n\n'
+            "2024-01-02,S,c,x,1,r\n",
+        "landing/sales/dt=2024-01-02/drop+2.csv": "REGION,date,product,quantity,price,sales_rep\n"
+                                                  "E,2024-01-03,d,4,2.25,q\n",
+    }
+    root = f"{scratch}/area"
+    expected = []
+    for rel, content in drops.items():
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+        for i, line in enumerate(content.split("\n")[:-1]):
+            expected.append((rel, i + 1, line))
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(k) for k in keys]
+    try:
+        for k in keys:
+            spark.conf.set(k, "16")
+        lines = read_landed_files(spark, root)
+        assert sorted(tuple(r) for r in lines.collect()) == sorted(expected)
+    finally:
+        for k, v in zip(keys, before):
+            spark.conf.set(k, v)
+    want = valid_rows(checked_records(spark.createDataFrame(expected, LANDING_LINES_SCHEMA),
+                                      "sales"), "sales")
+    got = ingest_landed(spark, read_landed_files(spark, root), "sales", f"{scratch}/t",
+                        f"{scratch}/q", landing_area=root)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert got.count() == 2

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.sources.fs import qualified
+
 
 def stage_lines(lines: DataFrame, folder: str, mode: str = "overwrite", whole_files: bool = False,
                 partitions: int | None = None) -> None:
@@ -112,3 +114,23 @@ def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
             .load(folder))
     return number_staged_lines(split_lines(text))
+
+
+def read_landed_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Read every file under ``root`` as ``(file_path, line_no, line)`` rows.
+
+    ``file_path`` is the file's path relative to ``root`` (for example
+    ``landing/sales/dt=2024-01-05/drop-00-00003.csv``), ``line_no`` counts
+    from 1 and ``line`` is the text without its ``\\n``.  Files are read in
+    splits, so a large file is read by many tasks; ``glob`` filters file
+    names.  This is the shape the landed-file ingest reads.
+    """
+    reader = (spark.read.format("text").option("lineSep", "\n")
+              .option("recursiveFileLookup", "true"))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    split = split_lines(reader.load(root))
+    base = qualified(spark, root).rstrip("/") + "/"
+    decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    relative = F.when(decoded.startswith(base), F.substring(decoded, len(base) + 1, 1 << 30))
+    return number_lines(split, relative, F.lit(0))
