@@ -52,3 +52,30 @@ def test_resume_reuses_complete_reports_and_matches_clean_run(spark, sf001, scra
     after = {f: os.path.getmtime(os.path.join(daily_folder, f)) for f in os.listdir(daily_folder)}
     assert before == after
     assert _snapshot(f"{scratch}/res/run=r1") == _snapshot(clean)
+
+
+def test_header_only_csv_inputs_give_empty_reports_and_null_metrics(spark, scratch):
+    os.makedirs(f"{scratch}/sales")
+    os.makedirs(f"{scratch}/events")
+    with open(f"{scratch}/sales/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("date,region,product,quantity,price,sales_rep\n")
+    with open(f"{scratch}/events/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("user_id,event_type,timestamp,page,session_id,device_type\n")
+    result = run_reports(spark, f"{scratch}/sales", f"{scratch}/events", f"{scratch}/out",
+                         at=42, input_format="csv")
+    assert result["daily_sales_summary"].count() == 0
+    assert result["device_analysis"].count() == 0
+    rows = [tuple(r) for r in result["summary_report"].collect()]
+    assert rows == [("total_sales_quantity", None), ("total_sales_revenue", None),
+                    ("total_user_events", None), ("total_unique_users", None),
+                    ("processing_timestamp", "42")]
+
+
+def test_non_numeric_quantity_fails_the_run(spark, scratch):
+    os.makedirs(f"{scratch}/sales")
+    with open(f"{scratch}/sales/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("date,region,product,quantity,price,sales_rep\n2024-01-01,N,p,lots,1.5,r\n")
+    with pytest.raises(Exception):
+        run_reports(spark, f"{scratch}/sales", f"{scratch}/none", f"{scratch}/out", at=1,
+                    input_format="csv")
+    assert not os.path.exists(f"{scratch}/out/daily_sales_summary/_SUCCESS")

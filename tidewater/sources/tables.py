@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewater.schemas import EVENTS_SCHEMA, LANDING_LINES_SCHEMA, SALES_SCHEMA
+from tidewater.sources.csv import read_csv
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Read a table, typed as declared when ``schema`` is given.
 
-    With Parquet, filters and column pruning reach the scan.
+    With Parquet, filters and column pruning reach the scan.  CSV is read
+    as headered files with the lossless options of ``tidewater.sources.csv``
+    and fails on a value that does not fit its declared type.
     """
+    if fmt == "csv":
+        return read_csv(spark, path, schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
