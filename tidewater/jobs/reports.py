@@ -20,7 +20,7 @@ from tidewater.schemas import (
     SUMMARY_SCHEMA,
 )
 from tidewater.session import new_work_dir
-from tidewater.sources.csv import read_report
+from tidewater.sources.csv import read_report, write_csv
 from tidewater.sources.tables import sales_records, table_path, user_events
 
 
@@ -145,3 +145,14 @@ def summary_metrics(spark: SparkSession, data_dir: str, run_at: int | None = Non
 def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four summed summary metrics, without the run stamp."""
     return summary_metrics(spark, data_dir).where(F.col("metric") != "processing_timestamp")
+
+
+def report_pipeline(spark: SparkSession, data_dir: str, run_at: int | None = None) -> DataFrame:
+    """The report run over CSV inputs: both tables are landed as headered CSV
+    files, then read back with their declared schemas and reported on."""
+    base = new_work_dir(spark, "csv-pipeline")
+    write_csv(sales_records(spark, data_dir), f"{base}/input/sales_records", single_file=False)
+    write_csv(user_events(spark, data_dir), f"{base}/input/user_events", single_file=False)
+    result = run_reports(spark, f"{base}/input/sales_records", f"{base}/input/user_events",
+                         f"{base}/output", at=run_at, input_format="csv")
+    return result[SUMMARY_FOLDER]
