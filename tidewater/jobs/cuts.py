@@ -103,3 +103,11 @@ def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rep_home_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.rep_home_regions(sales_records(spark, data_dir))
+
+
+def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.session_durations(user_events(spark, data_dir))
+
+
+def top_products_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.top_products_per_day(sales_records(spark, data_dir))

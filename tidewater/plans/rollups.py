@@ -471,3 +471,57 @@ SELECT sales_rep, region AS home_region, lines AS home_lines, CAST(rep_lines AS
        region_count, CAST(lines AS DOUBLE) / rep_lines AS home_share
 FROM ranked WHERE rk = 1
 """
+
+
+def session_durations(events: DataFrame) -> DataFrame:
+    """Every session's first and last event time, length in seconds, and events.
+
+    Null ``session_id`` is one row (events without a session).  Times are
+    zone-less, so the length is the difference of the written times.
+    """
+    seconds = (F.unix_micros(wall_clock_instant("last_event"))
+               - F.unix_micros(wall_clock_instant("first_event"))) / F.lit(1_000_000)
+    per_session = aggregate(events, ["session_id"],
+                            first_event=F.min("timestamp"), last_event=F.max("timestamp"),
+                            event_count=rows())
+    return per_session.select("session_id", "first_event", "last_event",
+                              seconds.cast("double").alias("duration_seconds"), "event_count")
+
+
+def top_products_per_day(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` products with the most revenue on each sale date.
+
+    Revenue is each (date, product)'s exact total rounded to cents; ties go
+    to the product that sorts first, and products without revenue rank
+    last.  Sales are aggregated per (date, product) first, so each date's
+    ranking sees one row per product.
+    """
+    daily = aggregate(sales, ["date", "product"],
+                      revenue=revenue_sum("quantity", "price"), transaction_count=rows())
+    ranked = Window.partitionBy("date").orderBy(F.col("revenue").desc_nulls_last(),
+                                                F.col("product").asc_nulls_first())
+    top = daily.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    return top.select("date", "rank", "product", to_double("revenue").alias("revenue"),
+                      "transaction_count")
+
+
+SESSION_DURATIONS_SQL = """
+SELECT session_id, MIN(timestamp) AS first_event, MAX(timestamp) AS last_event,
+       CAST(epoch_us(MAX(timestamp)) - epoch_us(MIN(timestamp)) AS DOUBLE) / 1000000
+         AS duration_seconds,
+       COUNT(*) AS event_count
+FROM user_events GROUP BY session_id
+"""
+
+TOP_PRODUCTS_PER_DAY_SQL = """
+WITH daily AS (
+  SELECT date, product, ROUND(SUM(quantity * price), 2) AS revenue, COUNT(*) AS transaction_count
+  FROM sales_records GROUP BY date, product
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY date
+                               ORDER BY revenue DESC NULLS LAST, product ASC NULLS FIRST) AS rank
+  FROM daily
+)
+SELECT date, rank, product, CAST(revenue AS DOUBLE) AS revenue, transaction_count
+FROM ranked WHERE rank <= 5
+"""
