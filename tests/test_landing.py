@@ -101,3 +101,15 @@ def test_ingest_replaces_destination_and_refuses_landing_area(spark, small, scra
     with pytest.raises(ValueError):
         ingest_landed(spark, small, "sales", f"{scratch}/landing/t", f"{scratch}/q",
                       landing_area=f"{scratch}/landing")
+
+
+def test_landed_repeated_records_match_brute_force(spark, sf001):
+    from collections import Counter
+
+    from tidewater.jobs.files import landed_repeated_records
+    lines = [tuple(r) for r in landing_lines(spark, sf001).collect()]
+    got = {r["kind"]: tuple(r)[1:] for r in landed_repeated_records(spark, sf001).collect()}
+    for kind in ("sales", "events"):
+        valid, _ = check(lines, kind)
+        counts = Counter(tuple(v[2:]) for v in valid)
+        assert got[kind] == (len(valid), len(counts), len(valid) - len(counts))
