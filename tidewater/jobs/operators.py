@@ -99,12 +99,12 @@ def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cached_device_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device analysis computed once for its report file and its totals."""
-    folder = new_work_dir(spark, "cached")
+    """Device analysis computed once for its report file and its totals file."""
+    base = new_work_dir(spark, "cached")
     with cached(R.device_analysis_unsorted(user_events(spark, data_dir))) as device:
-        write_device(device, folder)
-        R.event_totals(device).collect()
-    return read_report(spark, folder, DEVICE_ANALYSIS_SCHEMA)
+        write_device(device, f"{base}/device_analysis")
+        write_csv(R.event_totals(device), f"{base}/event_totals")
+    return read_report(spark, f"{base}/device_analysis", DEVICE_ANALYSIS_SCHEMA)
 
 
 def ingest_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
