@@ -159,3 +159,18 @@ def test_landed_folder_read_as_lines_and_ingested(spark, scratch):
                         f"{scratch}/q", landing_area=root)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.count() == 2
+
+
+def test_single_line_reading_splits_large_files(spark, scratch):
+    df = _sales(spark).where("product IS NULL OR product NOT LIKE '%\\n%'")
+    write_csv(df.coalesce(1), f"{scratch}/one", single_file=False)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "256")
+        split = read_csv(spark, f"{scratch}/one", SALES_SCHEMA, multi_line=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert split.exceptAll(df).count() == 0 and df.exceptAll(split).count() == 0
+        assert read_csv(spark, f"{scratch}/one", SALES_SCHEMA).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(key, before)

@@ -35,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument("--run-id", help="write under a folder for this run")
     rep.add_argument("--resume", action="store_true", help="reuse complete reports of the run")
     rep.add_argument("--at", type=int, help="pin the processing timestamp (epoch seconds)")
+    rep.add_argument("--single-line-csv", action="store_true",
+                     help="CSV inputs have no line breaks in values: read large files in splits")
     ing = sub.add_parser("ingest", help="ingest landed CSV files into a typed table")
     ing.add_argument("--landing", required=True, help="landing folder")
     ing.add_argument("--kind", required=True, choices=["sales", "events"])
@@ -51,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "reports":
             result = run_reports(spark, args.sales, args.events, args.output, at=args.at,
                                  run_id=args.run_id, resume=args.resume,
-                                 input_format=args.input_format)
+                                 input_format=args.input_format,
+                                 multi_line=not args.single_line_csv)
             result[SUMMARY_FOLDER].show(truncate=False)
         else:
             lines = read_landed_files(spark, args.landing)

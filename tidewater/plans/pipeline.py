@@ -67,12 +67,14 @@ def write_summary(summary_rows: DataFrame, folder: str) -> None:
 
 def run_reports(spark: SparkSession, sales_path: str, events_path: str, output_dir: str,
                 at: int | None = None, run_id: str | None = None, resume: bool = False,
-                input_format: str = "parquet") -> dict[str, DataFrame]:
+                input_format: str = "parquet",
+                multi_line: bool = True) -> dict[str, DataFrame]:
     """Run the three reports and return them as read back from the output.
 
     Inputs are read with their declared schemas, one scan each.  Each
     aggregate is computed once and kept cached for its two consumers,
-    its report file and the summary.  Returns a dict with keys
+    its report file and the summary.  For CSV inputs ``multi_line`` is
+    passed to ``read_csv``.  Returns a dict with keys
     ``daily_sales_summary``, ``device_analysis`` and ``summary_report``.
     """
     root = output_dir.rstrip("/")
@@ -88,13 +90,13 @@ def run_reports(spark: SparkSession, sales_path: str, events_path: str, output_d
         if done(DAILY_SALES_FOLDER):
             daily = read_report(spark, folders[DAILY_SALES_FOLDER], DAILY_WRITTEN_SCHEMA)
         else:
-            sales = read_table(spark, sales_path, SALES_SCHEMA, input_format)
+            sales = read_table(spark, sales_path, SALES_SCHEMA, input_format, multi_line)
             daily = stack.enter_context(cached(daily_sales_exact(sales)))
             write_daily(daily, folders[DAILY_SALES_FOLDER])
         if done(DEVICE_ANALYSIS_FOLDER):
             device = read_report(spark, folders[DEVICE_ANALYSIS_FOLDER], DEVICE_ANALYSIS_SCHEMA)
         else:
-            events = read_table(spark, events_path, EVENTS_SCHEMA, input_format)
+            events = read_table(spark, events_path, EVENTS_SCHEMA, input_format, multi_line)
             device = stack.enter_context(cached(device_analysis_unsorted(events)))
             write_device(device, folders[DEVICE_ANALYSIS_FOLDER])
         if not done(SUMMARY_FOLDER):

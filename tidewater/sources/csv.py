@@ -53,11 +53,17 @@ READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             **options: str) -> DataFrame:
+             multi_line: bool = True, **options: str) -> DataFrame:
     """Read headered CSV.  With ``schema`` the columns are typed as declared
     and the header is checked against it; without, types are inferred
-    (an extra pass over the data)."""
-    reader = spark.read.options(**READ_OPTIONS).options(**options)
+    (an extra pass over the data).
+
+    ``multi_line`` lets quoted values hold line breaks, but then each file
+    is read whole by one task.  Inputs known to have no line breaks in
+    values can turn it off, so large files are read in splits.
+    """
+    reader = (spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
+              .options(**options))
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)

@@ -10,15 +10,16 @@ from tidewater.sources.csv import read_csv
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Read a table, typed as declared when ``schema`` is given.
 
     With Parquet, filters and column pruning reach the scan.  CSV is read
     as headered files with the lossless options of ``tidewater.sources.csv``
-    and fails on a value that does not fit its declared type.
+    and fails on a value that does not fit its declared type; see
+    ``read_csv`` for ``multi_line``.
     """
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multi_line=multi_line)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
