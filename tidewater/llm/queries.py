@@ -7,10 +7,16 @@ its result per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, host_quality, mixing, sharding, simhash
+from tidewater.llm import decontaminate, host_quality, mixing, sharding, simhash, token_counts, token_files
+from tidewater.session import new_work_dir
+
+MAX_TOKENS = 512
+END_OF_DOCUMENT = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,6 +39,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
 
 
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids stand in the corpus' token files, and their checksum, as read back."""
+    path = new_work_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(_table(spark, folder, "documents"), tokenizer, END_OF_DOCUMENT, path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, its own verdict, and the final one with its host's."""
     judged = host_quality.judge(_table(spark, folder, "documents"), with_text=False)
@@ -45,6 +60,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 512 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, "counts", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.select("doc_id", "counts.*", (F.col("counts.n_tokens") > MAX_TOKENS).alias("over_limit"))
+
+
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and place, with shard sizes at most one document apart."""
     docs = _table(spark, folder, "documents").select(
