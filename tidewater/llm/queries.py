@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, host_quality, mixing, sharding, simhash, token_counts, token_files
+from tidewater.llm import (
+    decontaminate, domain_scores, host_quality, line_spread, mixing, sharding, simhash, token_counts, token_files,
+)
 from tidewater.session import new_work_dir
 
 MAX_TOKENS = 512
@@ -23,6 +25,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to text labelled as good than to the corpus; lower is closer."""
+    good = _table(spark, folder, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
+    return domain_scores.score(_table(spark, folder, "documents"), good)
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is taken so that the sources meet their target shares."""
     mixed = mixing.repetitions(_table(spark, folder, "documents"))
@@ -48,6 +56,12 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's lines, how many of them many sources share, and the checksum of what is left."""
+    return line_spread.remove_shared_lines(_table(spark, folder, "documents")).select(
+        "row.doc_id", "n_lines", "n_removed", F.crc32("row.text").alias("text_crc32"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, its own verdict, and the final one with its host's."""
     judged = host_quality.judge(_table(spark, folder, "documents"), with_text=False)
