@@ -17,6 +17,9 @@ SALES = ("date", "region", "product", "quantity", "price", "sales_rep")
 EVENTS = ("user_id", "event_type", "timestamp", "page", "session_id", "device_type")
 
 
+csv.field_size_limit(1 << 30)
+
+
 def file_records(lines):
     """Per file: (header names, [(first line_no, record text)])."""
     files = defaultdict(list)
@@ -27,26 +30,14 @@ def file_records(lines):
         rows.sort()
         texts = [(no, line[:-1] if line.endswith("\r") else line) for no, line in rows]
         header = None
-        recs = []
-        current = None
-        inside = False
-        for no, text in texts:
-            if no == 1:
-                header = [n.strip().lower() for n in text.removeprefix("\ufeff").split(",")]
-                continue
-            if not inside:
-                if text == "":
-                    continue
-                current = [no, [text]]
-            else:
-                current[1].append(text)
-            if text.count('"') % 2 == 1:
-                inside = not inside
-            if not inside:
-                recs.append((current[0], "\n".join(current[1])))
-                current = None
-        if current is not None:
-            recs.append((current[0], "\n".join(current[1])))
+        if texts[0][0] == 1:
+            header = [n.strip().lower() for n in texts.pop(0)[1].removeprefix("\ufeff").split(",")]
+        reader = csv.reader(iter([text + "\n" for _, text in texts]))
+        recs, done = [], 0
+        for row in reader:
+            if row:
+                recs.append((texts[done][0], "\n".join(t for _, t in texts[done:reader.line_num])))
+            done = reader.line_num
         out[path] = (header, recs)
     return out
 

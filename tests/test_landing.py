@@ -1,13 +1,18 @@
 """Landed CSV files: records, validation, ingest and manifest."""
 
+import os
+
 import pytest
 
 from tests.landing_brute import check, manifest
-from tidewater.plans.ingest import ingest_landed, refuse_inside
+from tidewater.plans.files import ingest
+from tidewater.plans.ingest import ingest_landed
 from tidewater.plans.landing import checked_records, rejected_rows, valid_rows
 from tidewater.plans.manifest import landing_manifest
-from tidewater.schemas import LANDING_LINES_SCHEMA
+from tidewater.schemas import LANDING_LINES_SCHEMA, SALES_SCHEMA
+from tidewater.sources.files import read_landed_files
 from tidewater.sources.tables import landing_lines
+from tidewater.streaming.ingest import ingested_table, start_landed_ingest
 
 
 def _rows(df):
@@ -96,11 +101,61 @@ def test_ingest_replaces_destination_and_refuses_landing_area(spark, small, scra
     again = ingest_landed(spark, small, "sales", f"{scratch}/out", f"{scratch}/bad")
     assert again.count() == n
     assert spark.read.parquet(f"{scratch}/bad").count() == len(check(SMALL, "sales")[1])
+
+
+def _land(folder, name="drop-1.csv"):
+    """A made-up sales drop file of one record in a real folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("date,region,product,quantity,price,sales_rep\n2024-01-01,North,nut,1,2.5,Ann-Lee\n")
+    return folder / name
+
+
+@pytest.mark.parametrize("destination,quarantine", [
+    ("area/in/table", "bad"), ("area", "bad"), ("area/in", "bad"), ("bad/table", "bad"), ("table", "table/bad"), ("table", "area")])
+def test_overlapping_folders_are_refused(spark, tmp_path, destination, quarantine):
+    landed = _land(tmp_path / "area/in/sales")
+    lines = read_landed_files(spark, str(tmp_path / "area/in"))
+    with pytest.raises(ValueError):
+        ingest_landed(spark, lines, "sales", f"{tmp_path}/{destination}", f"{tmp_path}/{quarantine}", landing_area=f"{tmp_path}/area/in")
     with pytest.raises(ValueError):
-        refuse_inside(spark, f"{scratch}/landing", f"{scratch}/landing/sales_table")
+        start_landed_ingest(spark, "sales", f"{tmp_path}/area/in", f"{tmp_path}/{destination}", f"{tmp_path}/{quarantine}", f"{tmp_path}/ck")
     with pytest.raises(ValueError):
-        ingest_landed(spark, small, "sales", f"{scratch}/landing/t", f"{scratch}/q",
-                      landing_area=f"{scratch}/landing")
+        ingest(spark, f"{tmp_path}/area/in", f"{tmp_path}/area", SALES_SCHEMA)
+    assert landed.exists()
+
+
+def test_files_are_found_by_folder_or_pattern_or_refused(spark, tmp_path):
+    _land(tmp_path / "area/landing/sales/dt=1")
+    for root in ("area", "area/landing", "area/landing/*/dt=*"):
+        lines = read_landed_files(spark, f"{tmp_path}/{root}")
+        table = ingest_landed(spark, lines, "sales", f"{tmp_path}/t", f"{tmp_path}/q")
+        assert table.count() == 1
+        with pytest.raises(ValueError):
+            ingest_landed(spark, lines, "events", f"{tmp_path}/t", f"{tmp_path}/q", landing_area=f"{tmp_path}/area")
+        assert spark.read.parquet(f"{tmp_path}/t").count() == 1
+
+
+def test_stream_takes_files_of_any_name_and_age(spark, tmp_path):
+    old = _land(tmp_path / "in/sales", "drop-00-00001.csv")
+    os.utime(old, (0, old.stat().st_mtime - 10 * 86400))
+    places = [f"{tmp_path}/{x}" for x in ("in", "table", "bad", "ck")]
+    _land(tmp_path / "in/sales", "drop-00-00002.csv")
+    start_landed_ingest(spark, "sales", *places, files_per_batch=1).awaitTermination()
+    older = _land(tmp_path / "in/sales/late", "any name")
+    os.utime(older, (0, older.stat().st_mtime - 30 * 86400))
+    start_landed_ingest(spark, "sales", *places).awaitTermination()
+    got = ingested_table(spark, "sales", places[1]).select("file_path", "line_no").collect()
+    assert sorted(map(tuple, got)) == [(f"sales/{n}", 2) for n in ("drop-00-00001.csv", "drop-00-00002.csv", "late/any name")]
+
+
+def test_odd_quotes(spark):
+    """Quotes inside unquoted fields are text, and a field may hold thousands of them."""
+    many = '"' + '""' * 20_000 + '"'
+    lines = ["date,region,product,quantity,price,sales_rep", '2024-01-01,North,Pipe 5" wide,1,2,r', "2024-01-02,South,x,1,2,r",
+             f"2024-01-03,South,{many},1,2,r", "2024-01-04,South,x,1,2,r"]
+    rows = [("landing/sales/q.csv", k + 1, line) for k, line in enumerate(lines)]
+    got = valid_rows(checked_records(spark.createDataFrame(rows, LANDING_LINES_SCHEMA), "sales"), "sales")
+    assert [r["product"] for r in got.orderBy("line_no").collect()] == ['Pipe 5" wide', "x", '"' * 20_000, "x"]
 
 
 def test_landed_repeated_records_match_brute_force(spark, sf001):

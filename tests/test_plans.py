@@ -30,9 +30,9 @@ def test_no_python_evaluation_anywhere(spark, sf001):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
-def test_landing_prefix_reaches_scan(spark, sf001):
+def test_landing_folder_reaches_scan(spark, sf001):
     plan = _plan(checked_records(landing_lines(spark, sf001), "events"))
-    assert "StartsWith(file_path,landing/events/)" in plan.replace(" ", "")
+    assert "Contains(file_path,events/)" in plan.replace(" ", "")
 
 
 def test_preview_is_a_top_k(spark, sf001):

@@ -60,14 +60,6 @@ def metric_strings(spark: SparkSession, data_dir: str) -> DataFrame:
                         money_text("total_revenue").alias("revenue"))
 
 
-def processing_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary's run stamp row."""
-    daily = R.daily_sales_exact(sales_records(spark, data_dir))
-    device = R.device_analysis_unsorted(user_events(spark, data_dir))
-    return (R.summary(daily, device).where(F.col("metric") == "processing_timestamp")
-            .select(F.col("value").alias("processing_timestamp")))
-
-
 def sales_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_count(sales_records(spark, data_dir))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import preview, sort_by
+from tidewater.operators import cached
 from tidewater.plans import reports as R
 from tidewater.plans import rollups
 from tidewater.plans.manifest import output_manifest as list_outputs
@@ -89,13 +90,11 @@ def loaded_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_reports(spark: SparkSession, data_dir: str, run_at: int | None) -> str:
     base = new_work_dir(spark, "warehouse")
-    daily_exact = R.daily_sales_exact(sales_records(spark, data_dir))
-    daily = R.publish_daily(daily_exact)
-    device = R.device_analysis_unsorted(user_events(spark, data_dir))
-    summary = R.summary(daily_exact, device, run_at)
-    publish(daily, DAILY_SALES_FOLDER, f"{base}/{DAILY_SALES_FOLDER}")
-    publish(device, DEVICE_ANALYSIS_FOLDER, f"{base}/{DEVICE_ANALYSIS_FOLDER}")
-    publish(summary, SUMMARY_FOLDER, f"{base}/{SUMMARY_FOLDER}")
+    with (cached(R.daily_sales_exact(sales_records(spark, data_dir))) as daily,
+          cached(R.device_analysis_unsorted(user_events(spark, data_dir))) as device):
+        publish(R.publish_daily(daily), DAILY_SALES_FOLDER, f"{base}/{DAILY_SALES_FOLDER}")
+        publish(device, DEVICE_ANALYSIS_FOLDER, f"{base}/{DEVICE_ANALYSIS_FOLDER}")
+        publish(R.summary(daily, device, run_at), SUMMARY_FOLDER, f"{base}/{SUMMARY_FOLDER}")
     return base
 
 

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.plans.ingest import refuse_inside
 from tidewater.sources.csv import read_csv
+from tidewater.sources.fs import refuse_overlap
 
 
 def ingest(spark: SparkSession, src: str, dst: str, schema: StructType,
            fmt: str = "parquet") -> DataFrame:
     """Read headered CSV under ``src`` in parallel as declared, replace ``dst``.
 
-    ``dst`` must not lie inside ``src``: the overwrite would delete the
+    ``dst`` and ``src`` must not overlap: the overwrite would delete the
     files being read.  Returns the destination as written.
     """
-    refuse_inside(spark, src, dst)
+    refuse_overlap(spark, src, dst)
     read_csv(spark, src, schema).write.format(fmt).mode("overwrite").save(dst)
     return spark.read.format(fmt).schema(schema).load(dst)
 

@@ -10,12 +10,14 @@ can be resumed: a report counts as complete only when its folder holds
 Spark's ``_SUCCESS`` marker, written after every file is in place.  A
 resumed run reads complete reports back and computes and writes only
 the missing ones, so a stop after any step followed by a restart leaves
-the same folders as a clean run.  A run id must stand for fixed inputs
-and a fixed ``at``.
+the same folders as a clean run.  The run's time is kept with the run id, so
+a resumed run stamps the time of the first start.  A run id must stand for
+fixed inputs.
 """
 
 from __future__ import annotations
 
+import time
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ from tidewater.schemas import (
     SUMMARY_SCHEMA,
 )
 from tidewater.sources.csv import read_report, write_csv
-from tidewater.sources.fs import is_complete
+from tidewater.sources.fs import is_complete, remembered
 from tidewater.sources.tables import read_table
 
 # The daily report as written: revenue is plain two-decimal text, read
@@ -80,6 +82,8 @@ def run_reports(spark: SparkSession, sales_path: str, events_path: str, output_d
     root = output_dir.rstrip("/")
     if run_id is not None:
         root = f"{root}/run={run_id}"
+        started = int(time.time()) if at is None else at
+        at = int(remembered(spark, f"{root}/started_at", str(started), again=resume))
     folders = {name: f"{root}/{name}" for name in
                (DAILY_SALES_FOLDER, DEVICE_ANALYSIS_FOLDER, SUMMARY_FOLDER)}
 

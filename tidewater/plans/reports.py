@@ -105,13 +105,12 @@ def summary(daily: DataFrame, device: DataFrame, at: int | None = None,
     """
     s = sales_totals(daily)
     e = event_totals(device)
-    stamp = s.select(F.lit(1).alias("_one"))
     parts = [
         (s, [("total_sales_quantity", metric_text("grand_total_quantity")),
              ("total_sales_revenue", money_text("grand_total_revenue"))]),
         (e, [("total_user_events", metric_text("grand_total_events")),
-             ("total_unique_users", metric_text("total_unique_users"))]),
-        (stamp, [("processing_timestamp", run_timestamp(at))]),
+             ("total_unique_users", metric_text("total_unique_users")),
+             ("processing_timestamp", run_timestamp(at))]),
     ]
     out = to_metrics(parts, order_col=order_col or "_position")
     if order_col:

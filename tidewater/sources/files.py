@@ -73,7 +73,7 @@ def split_lines(reader_output: DataFrame) -> DataFrame:
 
 def part_number(path_col: str = "path") -> Column:
     """The task number in a Spark part file name (``part-00007-...``)."""
-    return F.regexp_extract(F.col(path_col), r"/part-(\d+)[^/]*$", 1).cast("bigint")
+    return F.regexp_extract(F.col(path_col), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
 
 
 def number_lines(split: DataFrame, file: Column, part: Column) -> DataFrame:
@@ -116,21 +116,27 @@ def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_staged_lines(split_lines(text))
 
 
+def landed_path(spark: SparkSession, root: str, path_col: str = "path") -> Column:
+    """A landed file's path relative to ``root``, or the one it was staged for by ``stage_lines``."""
+    base = qualified(spark, root).rstrip("/") + "/"
+    decoded = F.url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
+    start = F.locate(base.removeprefix("file:"), decoded)
+    relative = F.when(start > 0, F.substr(decoded, start + len(base.removeprefix("file:"))))
+    return F.when(F.col(path_col).contains("/file_path="), staged_path(path_col)).otherwise(F.coalesce(relative, decoded))
+
+
 def read_landed_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Read every file under ``root`` as ``(file_path, line_no, line)`` rows.
 
     ``file_path`` is the file's path relative to ``root`` (for example
-    ``landing/sales/dt=2024-01-05/drop-00-00003.csv``), ``line_no`` counts
-    from 1 and ``line`` is the text without its ``\\n``.  Files are read in
-    splits, so a large file is read by many tasks; ``glob`` filters file
-    names.  This is the shape the landed-file ingest reads.
+    ``landing/sales/dt=2024-01-05/drop-00-00003.csv``), or its whole path if
+    ``root`` is a pattern.  ``line_no`` counts from 1 and ``line`` is the text
+    without its ``\\n``.  Files are read in splits, so a large file is read
+    by many tasks; ``glob`` filters file names.  This is the shape the
+    landed-file ingest reads.
     """
     reader = (spark.read.format("text").option("lineSep", "\n")
               .option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    split = split_lines(reader.load(root))
-    base = qualified(spark, root).rstrip("/") + "/"
-    decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    relative = F.when(decoded.startswith(base), F.substring(decoded, len(base) + 1, 1 << 30))
-    return number_lines(split, relative, F.lit(0))
+    return number_lines(split_lines(reader.load(root)), landed_path(spark, root), F.coalesce(part_number(), F.lit(0)))

@@ -38,6 +38,29 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return inner == outer or inner.startswith(outer + "/")
 
 
+def remembered(spark: SparkSession, path: str, value: str, again: bool) -> str:
+    """Write ``value`` to a small file, or with ``again`` return what an earlier call wrote there."""
+    fs, jpath = hadoop_fs(spark, path)
+    if again and fs.exists(jpath):
+        return spark.read.text(path, wholetext=True).first()[0]
+    stream = fs.create(jpath, True)
+    stream.write(value.encode())
+    stream.close()
+    return value
+
+
+def refuse_overlap(spark: SparkSession, *folders: str | None) -> None:
+    """Raise when any two of the folders are the same or one lies inside the other.
+
+    Replacing or deleting one would then destroy the other.
+    """
+    given = [f for f in folders if f is not None]
+    for k, a in enumerate(given):
+        for b in given[k + 1:]:
+            if is_within(spark, a, b) or is_within(spark, b, a):
+                raise ValueError(f"folders overlap: {a!r} and {b!r}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never one given by a caller)."""
     fs, jpath = hadoop_fs(spark, path)

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.plans.ingest import ingested_schema, refuse_inside
+from tidewater.plans.ingest import ingested_schema
 from tidewater.plans.landing import checked_records, rejected_rows, valid_rows
+from tidewater.sources.fs import refuse_overlap
 from tidewater.sources.landing import BLOCK_LINES
 from tidewater.streaming.snapshots import batch_folder
 from tidewater.streaming.sources import landed_file_stream, numbered_batch
@@ -30,10 +31,10 @@ def start_landed_ingest(spark: SparkSession, kind: str, landing_folder: str, des
     of ``files_per_batch``, and stops; otherwise it keeps running and
     picks up new files as they land.
     """
-    refuse_inside(spark, landing_folder, destination, quarantine, checkpoint)
+    refuse_overlap(spark, landing_folder, destination, quarantine, checkpoint)
 
     def ingest_batch(files: DataFrame, batch_id: int) -> None:
-        checked = checked_records(numbered_batch(files), kind, block_lines).persist()
+        checked = checked_records(numbered_batch(files, landing_folder), kind, block_lines).persist()
         try:
             valid_rows(checked, kind).write.mode("overwrite").parquet(
                 batch_folder(destination, batch_id))
