@@ -32,7 +32,9 @@ from tidewater.llm.text import slices, split_words
 BLOCK_TOKENS = 1 << 20
 CHAPTER_TOKENS = 8 << 20
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+#: Stands between words that are tokenized together.
+_BORDER = "\x01"
 
 _BLOCK = pa.struct([("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()),
                     ("lanes", pa.int32()), ("words", pa.binary()), ("states", pa.binary()),
@@ -58,6 +60,7 @@ class WordTokenizer:
         if self._tokenizer.encode("a \n b", add_special_tokens=False).ids != [
                 i for t in "ab" for i in self._tokenizer.encode(t, add_special_tokens=False).ids]:
             raise ValueError("this tokenizer keeps white space")
+        self._border = self._tokenizer.encode(_BORDER, add_special_tokens=False).ids
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,10 +71,8 @@ class WordTokenizer:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         new = [w for w in spelled if w not in self._known]
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, np.uint32).tobytes()
+        for start in range(0, len(new), 1000):
+            self._learn(new[start:start + 1000])
         each = [self._known[w] for w in spelled]
         ids, sizes = np.frombuffer(b"".join(each), np.uint32), np.array([len(x) // 4 for x in each], np.int64)
         order = words.indices.to_numpy()
@@ -82,6 +83,20 @@ class WordTokenizer:
         return out, np.bincount(rows, weights=lengths, minlength=len(texts)).astype(np.int64)
 
 
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize new words, in one go if no token but the border's own stands at the borders."""
+        joined = self._tokenizer.encode_batch_fast([f" {_BORDER} ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, np.uint32)
+        borders = np.flatnonzero(ids == self._border[0])
+        if len(self._border) == 1 and len(borders) == len(words) - 1:
+            data, ends = ids.tobytes(), [*(4 * borders).tolist(), 4 * len(ids)]
+            starts = [0, *(e + 4 for e in ends[:-1])]
+            self._known.update((w, data[a:b]) for w, a, b in zip(words, starts, ends))
+        else:
+            for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+                self._known[word] = np.array(found.ids, np.uint32).tobytes()
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
