@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.joins import measured
@@ -39,8 +39,8 @@ OTHER, START = 65_534, 65_535
 WORDS = 65_536
 #: Weight of the single-word model in the word-pair model, in words.
 SMOOTHING = 64.0
-BLOCK_WORDS = 4_000_000
-_HELD_WORDS = 2_000_000
+BLOCK_WORDS = 1_500_000
+_HELD_WORDS = 1_000_000
 
 
 def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +52,7 @@ def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def vocabulary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, sorted."""
+    """Hashes of the most frequent words of all documents, sorted; ``OTHER`` words at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         out = lambda: pa.RecordBatch.from_pydict({"word": hashes, "n": counts})
@@ -68,8 +68,13 @@ def vocabulary(docs: DataFrame) -> np.ndarray:
         yield out()
 
     counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(OTHER)  # the size of the models' vocabulary
-    return np.sort(np.array([r[0] for r in top.select("word").collect()], np.int64))
+    counts = counts.withColumn("level", F.floor(F.log("n") * 64))
+    # Some thousand levels at most; the lowest one taken is the last at which the words still fit.
+    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("level"))
+    levels = counts.groupBy("level").agg(F.count("*").alias("words")).withColumn("total", F.sum("words").over(above))
+    lowest = levels.where(F.col("total") <= OTHER).agg(F.min("level").alias("lowest"))  # one row
+    taken = counts.join(F.broadcast(lowest), F.col("level") >= F.col("lowest"))
+    return np.sort(np.array([r[0] for r in taken.select("word").collect()], np.int64))
 
 
 def _blocks(docs: DataFrame, known: np.ndarray) -> DataFrame:
