@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.arrival import with_arrival_order
 from tidewater.plans import reports as R
-from tidewater.plans import rollups
+from tidewater.plans import rollups, trends
 from tidewater.sources.tables import sales_records, user_events
 
 
@@ -111,3 +111,18 @@ def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.top_products_per_day(sales_records(spark, data_dir))
+
+
+def region_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue per region next to the week before."""
+    return trends.region_weekly_trend(R.daily_sales_exact(sales_records(spark, data_dir)))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device type the sessions that view, then click, then order."""
+    return trends.session_funnel(user_events(spark, data_dir))
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen in each week, how many are active again later."""
+    return trends.weekly_user_retention(user_events(spark, data_dir))

@@ -73,6 +73,11 @@ def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(daily, 20, R.DAILY_KEYS)
 
 
+def device_analysis_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of the device analysis in its order."""
+    return preview(R.device_analysis_unsorted(user_events(spark, data_dir)), 20, R.DEVICE_KEYS)
+
+
 def sales_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand totals of the daily sales report."""
     return R.publish_sales_totals(R.sales_totals(R.daily_sales_exact(sales_records(spark, data_dir))))
