@@ -1,7 +1,8 @@
-"""Command line: run the reports or ingest landed files.
+"""Command line: run the reports, ingest landed files, or load them into the warehouse.
 
     python -m tidewater.cli reports --sales S --events E --output OUT [--run-id ID --resume]
     python -m tidewater.cli ingest --landing DIR --kind sales --destination T --quarantine Q
+    python -m tidewater.cli warehouse --landing DIR --location TABLES
 
 On a cluster, ship the package (``--py-files tidewater.zip``) and submit
 this file: ``spark-submit --py-files tidewater.zip tidewater/cli.py reports ...``.
@@ -19,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from tidewater.plans.ingest import ingest_landed
 from tidewater.plans.pipeline import run_reports
+from tidewater.plans.warehouse import table_row_counts
+from tidewater.plans.warehouse_load import load_warehouse
 from tidewater.schemas import SUMMARY_FOLDER
 from tidewater.session import build_session
 from tidewater.sources.files import read_landed_files
@@ -42,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--kind", required=True, choices=["sales", "events"])
     ing.add_argument("--destination", required=True)
     ing.add_argument("--quarantine", required=True)
+    load = sub.add_parser("warehouse", help="load landed CSV files and their reports as named tables")
+    load.add_argument("--landing", required=True, help="landing folder")
+    load.add_argument("--location", required=True, help="folder for the tables' files")
+    load.add_argument("--at", type=int, help="pin the processing timestamp (epoch seconds)")
     return parser
 
 
@@ -56,6 +63,10 @@ def main(argv: list[str] | None = None) -> int:
                                  input_format=args.input_format,
                                  multi_line=not args.single_line_csv)
             result[SUMMARY_FOLDER].show(truncate=False)
+        elif args.command == "warehouse":
+            lines = read_landed_files(spark, args.landing)
+            names = load_warehouse(spark, lines, args.location, landing_area=args.landing, at=args.at)
+            table_row_counts(spark, names).show(truncate=False)
         else:
             lines = read_landed_files(spark, args.landing)
             table = ingest_landed(spark, lines, args.kind, args.destination, args.quarantine,

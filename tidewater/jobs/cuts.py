@@ -126,3 +126,8 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the users first seen in each week, how many are active again later."""
     return trends.weekly_user_retention(user_events(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors go from one page to another within a session."""
+    return trends.page_transitions(user_events(spark, data_dir))

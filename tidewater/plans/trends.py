@@ -1,4 +1,4 @@
-"""How sales, sessions and users develop: weekly trends, funnels and retention."""
+"""How sales, sessions and users develop: weekly trends, funnels, retention and paths."""
 
 from __future__ import annotations
 
@@ -55,6 +55,27 @@ def weekly_user_retention(events: DataFrame) -> DataFrame:
     return counts.select("cohort_week", "weeks_later", everyone.alias("cohort_users"), "active_users")
 
 
+def page_transitions(events: DataFrame) -> DataFrame:
+    """Per pair of pages the moves from one to the other within a session, and the sessions with one.
+
+    A session's path is its distinct (time, page) pairs in order.  Each day
+    of a session is put in order by itself, and the days are then linked by
+    their first and last pages, so a session that never ends is not sorted
+    in one task.
+    """
+    steps = (events.where(F.col("session_id").isNotNull() & F.col("page").isNotNull())
+             .select("session_id", F.to_date("timestamp").alias("day"), F.struct("timestamp", "page").alias("step"))
+             .distinct())
+    before = F.lag("step.page").over(Window.partitionBy("session_id", "day").orderBy("step"))
+    within = steps.select("session_id", before.alias("from_page"), F.col("step.page").alias("to_page"))
+    days = steps.groupBy("session_id", "day").agg(F.min("step").alias("first"), F.max("step").alias("last"))
+    day_before = F.lag("last.page").over(Window.partitionBy("session_id").orderBy("day"))
+    between = days.select("session_id", day_before.alias("from_page"), F.col("first.page").alias("to_page"))
+    moves = within.union(between).where("from_page <> to_page")
+    return (moves.groupBy("from_page", "to_page", "session_id").agg(F.count("*").alias("moves"))
+            .groupBy("from_page", "to_page").agg(F.sum("moves").alias("move_count"), F.count("*").alias("session_count")))
+
+
 # The same results in SQL, for checking the plans against an independent engine.
 REGION_WEEKLY_TREND_SQL = """
 WITH daily AS (
@@ -90,6 +111,14 @@ SELECT c AS cohort_week, CAST((w - c) // 7 AS INT) AS weeks_later,
 FROM a JOIN f USING (u) GROUP BY c, w
 """
 
+PAGE_TRANSITIONS_SQL = """
+WITH steps AS (
+  SELECT DISTINCT session_id AS s, timestamp AS t, page AS p FROM user_events WHERE session_id IS NOT NULL AND page IS NOT NULL
+), moves AS (SELECT s, LAG(p) OVER (PARTITION BY s ORDER BY t, p) AS a, p AS b FROM steps)
+SELECT a AS from_page, b AS to_page, COUNT(*) AS move_count, COUNT(DISTINCT s) AS session_count
+FROM moves WHERE a <> b GROUP BY a, b
+"""
+
 DEVICE_PREVIEW_SQL = """
 SELECT device_type, event_type, COUNT(*) AS event_count, COUNT(DISTINCT user_id) AS unique_users,
        COUNT(DISTINCT session_id) AS unique_sessions
