@@ -55,6 +55,17 @@ def test_audit_finds_exactly_the_damage(spark):
     assert fixity.audit(table(first).limit(0), table(first).limit(0)).count() == 0
 
 
+def test_records_sharing_an_offset_are_compared_together(spark):
+    # Made-up records without an offset, or with the same one, in two orders.
+    rows = [("a", place, text) for place in (None, 7) for text in ["x", "x", "y", None, "", *map(str, range(200))]]
+    table = lambda x: spark.createDataFrame(x, "file string, offset long, content string")
+    audit = lambda other: [tuple(r)[:2] + (r["problem"],) for r in fixity.audit(table(rows), table(other)).collect()]
+    assert audit(rows[::-1]) == []
+    for changed in ("y", None, "200"):  # one of two equal records becomes another
+        assert audit([("a", 7, changed) if k == rows.index(("a", 7, "x")) else r for k, r in enumerate(rows)]) == [("a", 7, "changed")]
+    assert audit(rows[1:]) == [("a", -1, "changed")]
+
+
 def test_archive_records_follow_each_other(spark):
     pages = [(k, f"http://x/{k}", "é" * k) for k in range(50)] + [(None, None, None)] * 2
     records = fixity.archive_records(spark.createDataFrame(pages, "page_id long, url string, html string"), 10).collect()
@@ -86,6 +97,7 @@ def brute_scores(rows, chosen):
 @pytest.mark.parametrize("block_words", [4_000_000, 500])
 def test_scores_equal_plain_python(spark, monkeypatch, block_words):
     monkeypatch.setattr(domain_scores, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(domain_scores, "SHARD_WORDS", block_words)
     rows = documents(n=60)[:-1]
     chosen = {r[0] for r in rows if r[0] % 3 == 0}
     docs = frame(spark, rows, extra=True)

@@ -40,6 +40,8 @@ WORDS = 65_536
 #: Weight of the single-word model in the word-pair model, in words.
 SMOOTHING = 64.0
 BLOCK_WORDS = 1_500_000
+#: Words whose pairs one group of the pair counts takes on average.
+SHARD_WORDS = 8_000_000
 _HELD_WORDS = 1_000_000
 
 
@@ -193,8 +195,11 @@ def score(docs: DataFrame, targets: DataFrame, smoothing: float = SMOOTHING) ->
     marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen"), "left").select(
         "doc_id", F.col("chosen").isNotNull().alias("target"), "text")
     blocks = _blocks(marked, vocabulary(docs)).checkpoint()
-    counts = spark.sparkContext.broadcast(_word_counts(blocks))
-    answers = _pair_counts(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    word_counts = _word_counts(blocks)
+    counts = spark.sparkContext.broadcast(word_counts)
+    # More words make more groups of pairs, not larger ones.
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(word_counts[0].sum()) // SHARD_WORDS + 1)
+    answers = _pair_counts(blocks, shards)
 
     def losses(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]

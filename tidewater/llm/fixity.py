@@ -43,12 +43,19 @@ def _combined(*parts: str) -> Column:
     return F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct(*parts)))), 256).alias("hash")
 
 
+def _unordered(digest: str) -> Column:
+    """One hash of all digests of a group in any order: their sums, which take no memory for a large group."""
+    quarters = [F.sum(F.conv(F.substring(digest, k, 15), 16, 10).cast("decimal(38,0)")) for k in (1, 16, 31, 46)]
+    parts = [F.count("*"), F.count(digest), *quarters]
+    return F.sha2(F.to_json(F.array(*(c.cast("string") for c in parts))), 256).alias("hash")
+
+
 def hash_tree(records: DataFrame, levels: int, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> list[DataFrame]:
     """The levels of the files' trees, records first: ``(file, node, hash)``, and ``length`` for records."""
     leaves = records.select("file", F.coalesce("offset", F.lit(-1)).cast("long").alias("node"),
                             F.octet_length("content").alias("length"), F.sha2(F.col("content").cast("binary"), 256).alias("digest"))
     shared_dir(records.sparkSession)
-    tree = [leaves.groupBy("file", "node").agg(F.sum("length").alias("length"), _combined("digest", "length")).checkpoint()]
+    tree = [leaves.groupBy("file", "node").agg(F.sum("length").alias("length"), _unordered("digest")).checkpoint()]
     for level in range(1, levels + 1):
         width = range_bytes if level == 1 else fan_out
         tree.append(tree[-1].groupBy("file", F.expr(f"greatest(node, 0L) div {width}L").alias("parent"))
