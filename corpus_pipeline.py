@@ -2,7 +2,8 @@
 
 ``STAGES`` are applied in order, each to all documents that the stage before
 it kept.  Every result is written as Parquet and read again, so a lost
-executor or a stopped run never repeats an earlier stage.
+executor never repeats an earlier stage.  A stage's result is deleted once the
+next one is written: the shared folder holds two at most.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import decontaminate, host_quality, mixing, sharding, simhash
 from tidewater.session import new_work_dir
+from tidewater.sources.fs import remove_own
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +52,12 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the sharded corpus."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    work = new_work_dir(spark, "corpus")
+    work, earlier = new_work_dir(spark, "corpus"), None
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{work}/{name}")
-        docs = spark.read.parquet(f"{work}/{name}")
+        written = f"{work}/{name}"
+        stage(spark, docs, folder).write.parquet(written)
+        docs = spark.read.parquet(written)
+        if earlier:
+            remove_own(spark, earlier)
+        earlier = written
     return docs
