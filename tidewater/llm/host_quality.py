@@ -23,10 +23,13 @@ from pyspark.sql import types as T
 
 from tidewater.llm.joins import measured
 from tidewater.llm.text import annotate, count_bytes, ngram_codes, packed, split_words
+from tidewater.session import shared_dir
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_HOST_RATE = 0.5
+#: The prior weighs at least as much as so many documents, however far hosts differ.
+MIN_PRIOR_DOCUMENTS = 10
 PHRASE_WORDS = 3
 
 MEASURES = T.StructType([T.StructField(n, T.LongType()) for n in (
@@ -82,27 +85,37 @@ def fails(measures: Column) -> Column:
     return (words < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
 
 
+def _prior(hosts: int, documents: int, failed: float, squares: float, spread: float) -> tuple[float, float]:
+    """The prior's failure rate, and its weight in documents.
+
+    ``squares`` sums the squared documents per host, and ``spread`` each
+    host's failures times its failure rate.
+    """
+    mean = failed / documents
+    chance = mean * (1 - mean)
+    excess = spread - documents * mean * mean - (hosts - 1) * chance
+    room = (documents - squares / documents - (hosts - 1)) * chance
+    share = min(max(excess / room, 1e-4), 1.0) if room > 0 else 1.0
+    return mean, max(1 / share - 1, MIN_PRIOR_DOCUMENTS)
+
+
 def host_rates(failures: DataFrame) -> DataFrame:
     """Per host the failure rate pulled towards the corpus.
 
     ``failures`` has the columns ``host`` and ``failed``.  The prior's mean
     is the corpus rate.  Its weight, in documents, follows from how much the
     hosts' rates differ beyond what chance explains: none beyond chance
-    gives a heavy prior, large differences give a light one.
+    gives a heavy prior, large differences give a light one.  One large bad
+    host would otherwise make it so light that two short documents could
+    condemn a small host.
     """
+    shared_dir(failures.sparkSession)
+    n, k = F.col("n"), F.col("k")
     hosts = (failures.where(F.col("host").isNotNull()).groupBy("host")
-             .agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("double")).alias("k")))
-    totals = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"),
-                       F.sum(F.col("n") * F.col("n").cast("double")).alias("squares"),
-                       F.sum(F.col("k") * F.col("k") / F.col("n")).alias("k2_n"))
-    mean = F.col("all_k") / F.col("all_n")
-    chance = mean * (1 - mean)
-    excess = (F.col("k2_n") - F.col("all_n") * mean * mean) - (F.col("hosts") - 1) * chance
-    room = (F.col("all_n") - F.col("squares") / F.col("all_n") - (F.col("hosts") - 1)) * chance
-    share = F.when(room > 0, F.least(F.greatest(excess / room, F.lit(1e-4)), F.lit(0.5))).otherwise(0.5)
-    prior = totals.where(F.col("all_n") > 0).select(mean.alias("mean"), (1 / share - 1).alias("weight"))
-    return hosts.join(F.broadcast(prior)).select(  # the prior is one row
-        "host", ((F.col("k") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))).alias("rate"))
+             .agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("double")).alias("k")).checkpoint())
+    totals = hosts.agg(F.count("*"), F.sum(n), F.sum(k), F.sum(n * n.cast("double")), F.sum(k * k / n)).first()
+    mean, weight = _prior(*totals) if totals[0] else (0.0, 1.0)
+    return hosts.select("host", ((k + mean * weight) / (n + weight)).alias("rate"))
 
 
 def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST_RATE,
