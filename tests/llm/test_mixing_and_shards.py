@@ -83,6 +83,12 @@ def test_places_do_not_depend_on_the_ranges(spark):
     same_rows(*places)
 
 
+def test_rows_that_repeat_an_id_keep_their_places(spark):
+    rows = [(k % 3, f"text {k}", "en", "s", 0) for k in range(60)]
+    places = [sharding.interleave(frame(spark, r), shards=4).select("row.text", "shard", "slot").collect() for r in (rows, rows[::-1])]
+    same_rows(*places)
+
+
 def test_shards_of_odd_rows(spark):
     rows = documents()[:10] * 3 + [(None, "a", None, None, None)] * 4
     placed = sharding.interleave(frame(spark, rows, extra=True), shards=50)

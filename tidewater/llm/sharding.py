@@ -36,8 +36,10 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, source:
     # Enough ranges to keep all tasks busy; their number does not change any place.
     n = max(4 * partitions, docs.count() // range_rows + 1)
     no_id = [F.when(F.col("doc_id").isNull(), F.col("text"))] if "text" in docs.columns else []
+    # Rows that repeat an id are told apart, so that a task that runs again ranks them alike.
+    tie = F.xxhash64("text") if "text" in docs.columns else F.lit(0).cast("long")
     rows = docs.select(packed(docs), F.col(source).alias("source"),
-                       F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", *no_id), 11).alias("hash"))
+                       F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", *no_id), 11).alias("hash"), tie.alias("tie"))
     rows = rows.withColumn("range", F.floor(F.col("hash") * F.lit(2.0**-53) * n))
 
     of_source = Window.partitionBy("source")
@@ -53,7 +55,7 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, source:
         .groupBy("start_range").agg(F.sum(F.expr(f"(2 * start_range * size + {n} - 1) div {2 * n}")).alias("start"),
                                     F.sum("size").alias("total")))
 
-    in_source = Window.partitionBy("source", "range").orderBy("hash", "row.doc_id")
+    in_source = Window.partitionBy("source", "range").orderBy("hash", "row.doc_id", "tie")
     ranked = (rows.join(counts, F.col("source").eqNullSafe(F.col("counted")) & (F.col("range") == F.col("counted_range")))
               .withColumn("rank", F.col("before") + F.row_number().over(in_source))
               .select("row", "source", ((2 * F.col("rank") - 1) / F.col("size")).alias("fraction"),
