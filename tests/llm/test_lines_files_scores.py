@@ -78,6 +78,7 @@ def test_archive_records_follow_each_other(spark):
 
 def brute_scores(rows, chosen):
     words = {k: re.findall(r"[^\x20\x09-\x0D]+", r[1] or "") for k, r in enumerate(rows)}
+    room = max(domain_scores.WORDS, len(set().union(*words.values())))
     out = []
     for k, own in words.items():
         losses = []
@@ -87,7 +88,8 @@ def brute_scores(rows, chosen):
                 single.update(words[j])
                 pairs.update(zip([None, *words[j]], words[j]))
                 before.update([None, *words[j]][:-1] if words[j] else [])
-            one = lambda w: (single[w] + 1) / (single.total() + domain_scores.WORDS)
+            total = single.total() + room
+            one = lambda w: (single[w] + 1) / total
             s = domain_scores.SMOOTHING
             losses.append(sum(-math.log((pairs[a, w] + s * one(w)) / (before[a] + s)) for a, w in zip([None, *own], own)) / len(own) if own else None)
         out.append((rows[k][0], len(own), *losses))
@@ -109,6 +111,17 @@ def test_scores_equal_plain_python(spark, monkeypatch, block_words):
         assert (r["target_loss"], r["background_loss"]) == pytest.approx(want[r["doc_id"]][2:])
 
 
+def test_rare_words_of_a_large_vocabulary_keep_their_counts(spark):
+    rng = random.Random(8)
+    rows = [(k, " ".join(f"w{rng.randrange(k % 2 * 60_000, k % 2 * 60_000 + 60_000)}" for _ in range(25_000)), "en", "s", 0) for k in range(8)]
+    assert len({w for r in rows for w in r[1].split()}) > 90_000
+    got = domain_scores.score(spark.createDataFrame(rows, SCHEMA).repartition(3), spark.createDataFrame([(0,), (2,)], "doc_id long")).collect()
+    want = {r[0]: r for r in brute_scores(rows, {0, 2})}
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["target_loss"], r["background_loss"]) == pytest.approx(want[r["doc_id"]][2:])
+
+
 def test_scores_tell_held_out_topics_apart(spark):
     rng = random.Random(6)
     topics = [[f"{t}{k}" for k in range(80)] for t in "ab"]

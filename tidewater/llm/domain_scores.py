@@ -1,17 +1,18 @@
 """Scoring documents by cross-entropy difference between two word-pair models.
 
 A target model learns from chosen documents, a background model from all.
-Both use the same vocabulary and smoothing, so their losses on a word can be
-compared.  A document's score is its loss per word under the target model
-minus that under the background model: the lower, the closer to the target.
-Each document is scored by models that leave its own words out.
-
-Word-pair counts grow with the corpus, so no task holds them all.  Documents
-are packed into blocks of word numbers.  Each block asks for the counts of
-its pairs; pairs are dealt by value to tasks that add up the blocks' counts
-and answer every block.  Pairs that no other block has need no answer.  Only
-what has a fixed size is broadcast: the vocabulary, and two counts for each of its
-words.
+Both use the same vocabulary, which is every word of the corpus, and the same
+smoothing, so their losses on a word can be compared.  A document's score is
+its loss per word under the target model minus that under the background
+model: the lower, the closer to the target.  Each document is scored by
+models that leave its own words out.
+
+Counts of words and of word pairs grow with the corpus, so no task holds them
+all.  Documents are packed into blocks of word numbers, each with its own
+vocabulary.  Each block asks for the counts of its words and pairs under
+64-bit keys; keys are dealt by value to tasks that add up the blocks' counts
+and answer every block, in the order in which it asked.  Nothing that grows
+with the corpus is broadcast or sent to the driver.
 
 Defined results: a document without words has no score.  Without any target
 document, the target model is the same for every word.  Rows that repeat an
@@ -27,78 +28,70 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.joins import measured
 from tidewater.llm.text import slices, split_words
 from tidewater.session import shared_dir
 
-#: Words are 16-bit numbers; the last two stand for all rarer words and for the start of a text.
-OTHER, START = 65_534, 65_535
+#: The single-word models leave room for all words of the corpus, and for so many at least.
 WORDS = 65_536
 #: Weight of the single-word model in the word-pair model, in words.
 SMOOTHING = 64.0
 BLOCK_WORDS = 1_500_000
-#: Words whose pairs one group of the pair counts takes on average.
-SHARD_WORDS = 8_000_000
-_HELD_WORDS = 1_000_000
+#: Words whose counts and pairs one group of the counts takes on average.
+SHARD_WORDS = 4_000_000
+#: Words have odd keys, and so has the start of a text.  The key of a pair, an odd multiple of one plus the other, is even.
+_START, _FACTOR = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct words, the words of all texts as indices into them, and their text numbers."""
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, compressed: of each, first the lowest bytes of all numbers, then the next."""
+    planes = (np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns)
+    return pa.compress(b"".join(planes), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, *kinds: type) -> list[np.ndarray]:
+    """The columns of ``size`` numbers each that were packed."""
+    widths = [np.dtype(k).itemsize for k in kinds]
+    planes = np.frombuffer(pa.decompress(data, size * sum(widths), "zstd", asbytes=True), np.uint8)
+    parts = np.split(planes.reshape(sum(widths), size), np.cumsum(widths)[:-1])
+    return [np.ascontiguousarray(p.T).view(k).ravel() for p, k in zip(parts, kinds)]
+
+
+def _keyed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the distinct words, the words of all texts as indices into them, and their text numbers."""
     words, rows = split_words(pc.fill_null(texts, ""))
     words = words.dictionary_encode()
     hashes = [xxhash.xxh64_intdigest(w) for w in words.dictionary.cast(pa.large_binary()).to_pylist()]
-    return np.array(hashes, np.uint64).view(np.int64), words.indices.to_numpy(), rows
-
+    return np.array(hashes, np.uint64) | np.uint64(1), words.indices.to_numpy(), rows
 
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, sorted; ``OTHER`` words at most."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        out = lambda: pa.RecordBatch.from_pydict({"word": hashes, "n": counts})
-        for batch in batches:
-            for part in slices(batch):
-                new, ids, _ = _hashed(part["text"])
-                both, place = np.unique(np.concatenate([hashes, new]), return_inverse=True)
-                added = np.concatenate([counts, np.bincount(ids, minlength=len(new))])
-                hashes, counts = both, np.bincount(place, weights=added, minlength=len(both)).astype(np.int64)
-                if len(hashes) > _HELD_WORDS:
-                    yield out()
-                    hashes, counts = hashes[:0], counts[:0]
-        yield out()
-
-    counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("level", F.floor(F.log("n") * 64))
-    # Some thousand levels at most; the lowest one taken is the last at which the words still fit.
-    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("level"))
-    levels = counts.groupBy("level").agg(F.count("*").alias("words")).withColumn("total", F.sum("words").over(above))
-    lowest = levels.where(F.col("total") <= OTHER).agg(F.min("level").alias("lowest"))  # one row
-    taken = counts.join(F.broadcast(lowest), F.col("level") >= F.col("lowest"))
-    return np.sort(np.array([r[0] for r in taken.select("word").collect()], np.int64))
-
-
-def _blocks(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """Documents ``(doc_id, target, text)`` packed into blocks of word numbers."""
-    known = docs.sparkSession.sparkContext.broadcast(known)
 
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Documents ``(doc_id, target, text)`` packed into blocks of word numbers, with the keys of the block's words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, words, number, task = [], 0, 0, TaskContext.get().partitionId()
 
         def block() -> pa.RecordBatch:
+            keys, place = np.unique(np.concatenate([h[3] for h in held]), return_inverse=True)
+            starts = np.cumsum([0, *(len(h[3]) for h in held)])
+            ids = np.concatenate([place[start:][h[4]] for start, h in zip(starts, held)])
+            # Frequent words get low numbers, and words about as frequent stand in the order of their keys: both compress well.
+            order = np.lexsort((keys, -np.floor(np.log2(np.bincount(ids, minlength=len(keys))))))
+            rank = np.empty(len(keys), np.uint32)
+            rank[order] = np.arange(len(keys))
             return pa.RecordBatch.from_pydict({
                 "block": [task << 32 | number], "doc_ids": [[i for h in held for i in h[0]]],
                 "targets": [[t for h in held for t in h[1]]], "lengths": [np.concatenate([h[2] for h in held])],
-                "words": [b"".join(h[3] for h in held)]})
+                "n_keys": [len(keys)], "keys": [_packed(np.diff(keys[order], prepend=np.uint64(0)))],
+                "n_words": [len(ids)], "words": [_packed(rank[ids])]})
 
         for batch in batches:
             for part in slices(batch):
-                hashes, ids, rows = _hashed(part["text"])
-                place = np.minimum(np.searchsorted(known.value, hashes), max(0, len(known.value) - 1))
-                numbers = np.where(known.value[place] == hashes, place, OTHER) if len(known.value) else place
+                keys, ids, rows = _keyed(part["text"])
                 held.append((part["doc_id"].to_pylist(), part["target"].to_pylist(),
-                             np.bincount(rows, minlength=part.num_rows), numbers.astype(np.uint16)[ids].tobytes()))
+                             np.bincount(rows, minlength=part.num_rows), keys, ids))
                 words += len(ids)
                 if words >= BLOCK_WORDS:
                     yield block()
@@ -106,20 +99,39 @@ def _blocks(docs: DataFrame, known: np.ndarray) -> DataFrame:
         if held:
             yield block()
 
-    return docs.mapInArrow(run, "block long, doc_ids array<long>, targets array<boolean>, lengths array<long>, words binary")
+    return docs.mapInArrow(run, "block long, doc_ids array<long>, targets array<boolean>, lengths array<long>, "
+                                "n_keys long, keys binary, n_words long, words binary")
 
 
 class _Block:
-    """A block's words with what stands before each, and the document of each."""
+    """A block's words with what stands before each, the document of each, and the block's counts.
+
+    ``counts`` has a column for each word and then for each pair: occurrences
+    in all and in target documents, and the same at the end of a text.  The
+    last two are kept for words only.  ``order`` sorts the columns by ``keys``.
+    """
 
     def __init__(self, row: dict) -> None:
         self.lengths = np.array(row["lengths"], np.int64)
         self.docs = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.targets = np.array(row["targets"], bool)
-        self.words = np.frombuffer(row["words"], np.uint16).astype(np.int64)
-        self.before = np.concatenate([[START], self.words[:-1]]) if len(self.words) else self.words
-        self.before[(np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]] = START
-        self.pairs = self.before * WORDS + self.words
+        self.chosen = self.targets[self.docs]
+        keys = np.cumsum(_unpacked(row["keys"], row["n_keys"], np.uint64)[0], dtype=np.uint64)
+        self.size = len(keys)  # also the number of the start of a text
+        self.words = _unpacked(row["words"], row["n_words"], np.uint32)[0].astype(np.int64)
+        ends = np.cumsum(self.lengths)[self.lengths > 0]
+        self.before = np.roll(self.words, 1)
+        self.before[ends - self.lengths[self.lengths > 0]] = self.size
+        pairs, self.pairs, n = np.unique(self.before * (self.size + 1) + self.words, return_inverse=True, return_counts=True)
+        before, word = np.divmod(pairs, self.size + 1)
+        self.keys = np.concatenate([keys, np.append(keys, _START)[before] * _FACTOR + keys[word]])
+        self.order = np.argsort(self.keys)
+        self.counts = np.zeros((4, len(self.keys)), np.int64)
+        last = self.words[ends - 1]
+        for k, ids in enumerate((self.words, self.words[self.chosen], last, last[self.chosen[ends - 1]])):
+            self.counts[k, :self.size] = np.bincount(ids, minlength=self.size)
+        self.counts[0, self.size:] = n
+        self.counts[1, self.size:] = np.bincount(self.pairs[self.chosen], minlength=len(pairs))
 
     def own(self, ids: np.ndarray, size: int) -> np.ndarray:
         """How often each word's id occurs in the word's own document."""
@@ -127,60 +139,42 @@ class _Block:
         return counts[place]
 
 
-def _word_counts(blocks: DataFrame) -> np.ndarray:
-    """Per word number: occurrences in all and in target documents, and the same as the word before another."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((4, WORDS), np.int64)
-        for batch in batches:
-            for k in range(batch.num_rows):
-                b = _Block(batch.slice(k, 1).to_pylist()[0])
-                chosen = b.targets[b.docs]
-                for n, ids in enumerate((b.words, b.words[chosen], b.before, b.before[chosen])):
-                    counts[n] += np.bincount(ids, minlength=WORDS)
-        word = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_pydict({"word": word, **{f"n{n}": counts[n][word] for n in range(4)}})
-
-    sums = [F.sum(f"n{n}") for n in range(4)]
-    out = np.zeros((4, WORDS))
-    for r in blocks.mapInArrow(run, "word long, n0 long, n1 long, n2 long, n3 long").groupBy("word").agg(*sums).collect():
-        out[:, r[0]] = r[1:]
-    return out
-
+def _other_counts(blocks: DataFrame, shards: int) -> DataFrame:
+    """For every block and shard of the keys, the counts of the block's keys in all other blocks.
 
-_COUNTS = "block long, pairs binary, n binary, n_target binary"
-
-
-def _pair_counts(blocks: DataFrame, shards: int) -> DataFrame:
-    """For every block, the corpus counts of those of its pairs that other blocks have too."""
+    ``sums`` adds up the shard's words: the four counts, and how many distinct
+    ones there are.  Each block asks every shard, so that it gets all sums.
+    """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        borders = np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 b = _Block(row)
-                pairs, place, n = np.unique(b.pairs, return_inverse=True, return_counts=True)
-                chosen = np.bincount(place, weights=b.targets[b.docs], minlength=len(pairs)).astype(np.uint32)
-                shard = pairs * 0x9E3779B1 % 2**32 % shards
-                order = np.argsort(shard, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-                    if len(part):
-                        yield pa.RecordBatch.from_pydict({
-                            "shard": [int(shard[part[0]])], "block": [row["block"]], "pairs": [pairs[part].astype(np.uint32).tobytes()],
-                            "n": [n[part].astype(np.uint32).tobytes()], "n_target": [chosen[part].tobytes()]}, schema=asked)
+                keys, counts = b.keys[b.order], b.counts[:, b.order].astype(np.uint32)
+                cuts = [0, *np.searchsorted(keys, borders), len(keys)]
+                yield pa.RecordBatch.from_pydict({
+                    "shard": np.arange(shards, dtype=np.int32), "block": np.full(shards, row["block"]), "size": np.diff(cuts),
+                    "counts": [_packed(np.diff(keys[i:j], prepend=np.uint64(0)), *counts[:, i:j]) for i, j in zip(cuts, cuts[1:])]})
 
     def answer(table: pa.Table) -> pa.Table:
-        read = lambda c: [np.frombuffer(x, np.uint32) for x in table[c].to_pylist()]
-        pairs, n, chosen = read("pairs"), read("n"), read("n_target")
-        _, place = np.unique(np.concatenate(pairs), return_inverse=True)
-        all_n, all_chosen = (np.bincount(place, weights=np.concatenate(x)).astype(np.int64)[place] for x in (n, chosen))
-        ends, out = np.cumsum([len(p) for p in pairs]), []
-        for block, end, own_pairs, own in zip(table["block"].to_pylist(), ends, pairs, n):
-            total, total_chosen = (x[end - len(own):end] for x in (all_n, all_chosen))
-            more = total > own
-            out.append((block, own_pairs[more].tobytes(), total[more].tobytes(), total_chosen[more].tobytes()))
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), *[pa.binary()] * 3))], ["block", "pairs", "n", "n_target"])
-
-    asked = pa.schema([("shard", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("pairs", "n", "n_target"))])
-    return blocks.mapInArrow(ask, f"shard int, {_COUNTS}").groupBy("shard").applyInArrow(answer, _COUNTS)
+        sizes = table["size"].to_pylist()
+        asked = [_unpacked(c, n, np.uint64, *[np.uint32] * 4) for c, n in zip(table["counts"].to_pylist(), sizes)]
+        keys, place = np.unique(np.concatenate([np.cumsum(a[0], dtype=np.uint64) for a in asked]), return_inverse=True)
+        word, others, sums = keys % 2 == 1, [], []
+        for k in range(1, 5):
+            own = np.concatenate([a[k] for a in asked])
+            total = np.bincount(place, weights=own, minlength=len(keys)).astype(np.int64)
+            others.append(total[place] - own)
+            sums.append(int(total[word].sum()))
+        ends = np.cumsum(sizes)
+        return pa.table({
+            "block": table["block"], "shard": table["shard"], "size": table["size"],
+            "counts": pa.array([_packed(*(x[end - n:end] for x in others)) for end, n in zip(ends, sizes)], pa.binary()),
+            "sums": pa.array([[*sums, int(word.sum())]] * len(sizes), pa.list_(pa.int64()))})
+
+    asked = blocks.mapInArrow(ask, "shard int, block long, size long, counts binary")
+    return asked.groupBy("shard").applyInArrow(answer, "block long, shard int, size long, counts binary, sums array<long>")
 
 
 def score(docs: DataFrame, targets: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -194,29 +188,23 @@ def score(docs: DataFrame, targets: DataFrame, smoothing: float = SMOOTHING) ->
     chosen = measured(targets.select(F.col("doc_id").alias("chosen")).where("chosen IS NOT NULL").distinct())
     marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen"), "left").select(
         "doc_id", F.col("chosen").isNotNull().alias("target"), "text")
-    blocks = _blocks(marked, vocabulary(docs)).checkpoint()
-    word_counts = _word_counts(blocks)
-    counts = spark.sparkContext.broadcast(word_counts)
-    # More words make more groups of pairs, not larger ones.
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(word_counts[0].sum()) // SHARD_WORDS + 1)
-    answers = _pair_counts(blocks, shards)
+    blocks = _blocks(marked).checkpoint()
+    # More words make more groups of counts, not larger ones.
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_words // SHARD_WORDS + 1)
 
     def losses(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
-        b, sums = _Block(row), counts.value
-        chosen = b.targets[b.docs]
-        pairs, place, n = np.unique(b.pairs, return_inverse=True, return_counts=True)
-        totals = [n.astype(np.float64), np.bincount(place, weights=chosen, minlength=len(pairs))]
-        read = lambda c, kind: np.frombuffer(b"".join(found[c].to_pylist()), kind)
-        at = np.searchsorted(pairs, read("pairs", np.uint32))
-        for total, c in zip(totals, ("n", "n_target")):
-            total[at] = read(c, np.int64)
-        own_pair, own_word, own_before = b.own(place, len(pairs) + 1), b.own(b.words, WORDS), b.own(b.before, WORDS)
+        b, answers = _Block(row), sorted(found.to_pylist(), key=lambda r: r["shard"])
+        b.counts[:, b.order] += np.concatenate([_unpacked(r["counts"], r["size"], *[np.int64] * 4) for r in answers], axis=1)
+        *sums, distinct = np.sum([r["sums"] for r in answers], axis=0)
+        own_pair, own_word, own_before = b.own(b.pairs, len(b.keys)), b.own(b.words, b.size), b.own(b.before, b.size + 1)
         length, out = b.lengths[b.docs], []
-        for model, left_out in ((1, chosen), (0, np.ones(len(chosen), bool))):  # target, background
-            words, before = sums[model], sums[2 + model]
-            single = (words[b.words] - own_word * left_out + 1) / (words.sum() - length * left_out + WORDS)
-            pair = totals[model][place] - own_pair * left_out + smoothing * single
+        for model, left_out in ((1, b.chosen), (0, np.ones(len(b.words), bool))):  # target, background
+            words, pairs = np.split(b.counts[model], [b.size])
+            before = np.append(words - b.counts[2 + model, :b.size], sums[2 + model])  # every text with words has one end
+            single = (words[b.words] - own_word * left_out + 1) / (sums[model] - length * left_out + max(WORDS, distinct))
+            pair = pairs[b.pairs] - own_pair * left_out + smoothing * single
             loss = -np.log(pair / (before[b.before] - own_before * left_out + smoothing))
             out.append(np.bincount(b.docs, weights=loss, minlength=len(b.lengths)))
         with np.errstate(invalid="ignore"):
@@ -224,6 +212,6 @@ def score(docs: DataFrame, targets: DataFrame, smoothing: float = SMOOTHING) ->
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": b.lengths, "target_loss": target,
                          "background_loss": background})
 
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    scored = blocks.groupBy("block").cogroup(_other_counts(blocks, shards).groupBy("block")).applyInArrow(
         losses, "doc_id long, n_words long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
