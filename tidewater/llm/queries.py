@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    decontaminate, domain_scores, host_quality, line_spread, mixing, sharding, simhash, token_counts, token_files,
+    byte_pairs, collocations, decontaminate, domain_scores, host_quality, line_spread, mixing, sharding, simhash, token_counts,
+    token_files,
 )
 from tidewater.session import new_work_dir
 
 MAX_TOKENS = 512
 END_OF_DOCUMENT = 2
+PHRASES = 2000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +91,16 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.interleave(docs).select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words most often occur together."""
+    return collocations.collocations(_table(spark, folder, "documents"), PHRASES)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of each document's token ids and of the text that they decode to."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
