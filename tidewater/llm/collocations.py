@@ -6,12 +6,13 @@ word with the three words that follow it, padded where a piece of text ends.
 A ROLLUP over the window's columns then sums the windows into the counts of
 their shorter beginnings.
 
-Most windows are rare and cannot hold a frequent phrase.  A first pass over the
-texts counts words and word pairs in a table of fixed size, by hash.  What
-shares a place there is counted together, so a place below the least count
-proves that all its words and pairs are too rare, and windows end before them.
-Windows that are cut short this way are mostly single words, which the tasks
-add up before anything is shuffled.
+Most windows are rare and cannot hold a frequent phrase.  So words and pairs
+are counted first, by 64-bit codes, then the longer windows whose pairs are
+frequent.  The frequent ones are marked by their codes in two bit tables of
+fixed size, and the last pass ends every window before it becomes rare.  A rare
+window may share a bit with a frequent one; it is then counted in vain, and
+falls at the end.  What is left are few windows, which the tasks add up before
+anything is shuffled.
 
 A phrase is scored at its weakest cut: its count over those of its two parts.
 A phrase that nearly always stands within a longer one is dropped.
@@ -23,13 +24,11 @@ Defined results: null and empty texts have no words, and a null language is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +38,11 @@ from tidewater.session import shared_dir
 MIN_COUNT = 30
 LONGEST = 4
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-#: The table of a first pass has two to the power of so many places.
-TABLE_BITS = 24
+#: Each bit table has two to the power of so many places.
+TABLE_BITS = 27
 SLICE_BYTES = 16 << 20
-_CHUNKS = 256
-#: Count tables that one task adds up.
-_FAN_IN = 1024
+#: A table is put together from parts of two to the power of so many places.
+_CHUNK_BITS = 16
 _SPACES = np.array([b in b" \t.,;:!?\n\x0b\x0c\r" for b in range(256)])
 _ENDS = np.array([b in b".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _WORDS_ONLY = bytes(0x20 if _SPACES[b] else LOWER_ASCII[b] for b in range(256))
@@ -68,13 +66,25 @@ class Words:
         hashes = [xxhash.xxh64_intdigest(w) for w in self.distinct.cast(pa.large_binary()).to_pylist()]
         self._hashes = np.array(hashes, np.uint64)
 
-    def places(self, language: str, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word, and each word with the next one, is counted in the table."""
-        seed, shift = np.uint64(xxhash.xxh64_intdigest(language)), np.uint64(64 - bits)
-        own = (self._hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15)
-        pairs = own[self.ids[:-1]] * np.uint64(0xC2B2AE3D27D4EB4F) + own[self.ids[1:]]
-        pairs ^= pairs >> np.uint64(32)
-        return (own >> shift)[self.ids], pairs * np.uint64(0xD6E8FEB86659FD93) >> shift
+    def windows(self, language: str, bits: int, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, then two and more: each window's code, and whether it may be frequent.
+
+        Each of ``tables`` serves two sizes.  A code's first ``bits`` bits are its place there.
+        """
+        seed = np.uint64(xxhash.xxh64_intdigest(language))
+        own = ((self._hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15))[self.ids]
+        codes, fits = own, np.ones(len(own), bool)
+        for size in range(1, LONGEST + 1):
+            if size > 1:
+                codes = codes[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + own[size - 1:]
+                codes = (codes ^ codes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+                fits = fits[:-1] & fits[1:]
+            if size == 2:
+                fits &= self.linked
+            if size <= 2 * len(tables):
+                places = (codes >> np.uint64(64 - bits)).astype(np.uint32)
+                fits &= tables[(size - 1) // 2][places >> 3] << (places & 7).astype(np.uint8) & 128 > 0
+            yield codes, fits
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -87,58 +97,44 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
                     yield language, found
 
 
-def _frequent_places(docs: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """For each place of the table, whether ``min_count`` words or pairs fall there."""
-    kind = np.min_scalar_type(2 * min_count)
-    size = (1 << bits) // _CHUNKS
+def _frequent(docs: DataFrame, min_count: int, bits: int, earlier: list[np.ndarray]) -> np.ndarray:
+    """The next bit table, which marks the windows of the next two sizes that occur ``min_count`` times."""
+    shared, sizes = docs.sparkSession.sparkContext.broadcast(earlier), slice(2 * len(earlier), 2 * len(earlier) + 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << bits, kind)
         for language, words in _by_language(batches):
-            own, pairs = words.places(language, bits)
-            places, n = np.unique(np.concatenate([own, pairs[words.linked]]), return_counts=True)
-            table[places] = np.minimum(table[places] + n, min_count)
-        yield pa.RecordBatch.from_pydict({
-            "chunk": np.arange(_CHUNKS, dtype=np.int32), "task": np.full(_CHUNKS, TaskContext.get().partitionId(), np.int32),
-            "counts": [pa.compress(c.tobytes(), "zstd", asbytes=True) for c in np.split(table, _CHUNKS)]})
-
-    def add(group: pa.Table) -> pa.Table:
-        tables = (np.frombuffer(pa.decompress(c.as_py(), size * kind.itemsize, "zstd"), kind) for c in group["counts"])
-        total = reduce(lambda a, b: np.minimum(a + b, min_count).astype(kind), tables)
-        return pa.table({"chunk": group["chunk"][:1], "task": group["task"][:1],
-                         "counts": [pa.compress(total.tobytes(), "zstd", asbytes=True)]})
-
-    schema = "chunk int, task int, counts binary"
-    tables = docs.mapInArrow(count, schema)
-    for group in (F.floor(F.col("task") / _FAN_IN), F.lit(0)):
-        tables = tables.groupBy("chunk", group.alias("group")).applyInArrow(add, schema)
-    enough = lambda c: np.frombuffer(pa.decompress(c, size * kind.itemsize, "zstd"), kind) >= min_count
-    found = np.zeros((_CHUNKS, size), bool)
-    for chunk, counts in tables.select("chunk", "counts").collect():  # 256 rows of fixed size
-        found[chunk] = enough(counts)
-    return np.packbits(found.ravel())
-
-
-def _windows(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
+            windows = list(words.windows(language, bits, shared.value))[sizes]
+            codes, n = np.unique(np.concatenate([codes[fits] for codes, fits in windows]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+
+    def mark(key: tuple, group: pa.Table) -> pa.Table:
+        marks = np.zeros(1 << _CHUNK_BITS, bool)
+        marks[group["place"].to_numpy() % len(marks)] = True
+        return pa.table({"chunk": pa.array([key[0].as_py()], pa.int32()), "marks": [np.packbits(marks).tobytes()]})
+
+    codes = docs.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    places = codes.select(F.shiftrightunsigned("code", 64 - bits).alias("place")).distinct()
+    chunks = places.groupBy(F.shiftright("place", _CHUNK_BITS).alias("chunk")).applyInArrow(mark, "chunk int, marks binary")
+    found = np.zeros((1 << (bits - _CHUNK_BITS), 1 << (_CHUNK_BITS - 3)), np.uint8)
+    for chunk, marks in chunks.collect():  # the table, whose size is fixed
+        found[chunk] = np.frombuffer(marks, np.uint8)
+    return found.ravel()
+
+
+def _windows(docs: DataFrame, tables: list[np.ndarray], bits: int) -> DataFrame:
     """``(lang, w1, ..., w4, n)``: how often each word stands before the next ones, as far as they may be frequent.
 
     Words that are too rare are counted together, without a name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        is_frequent = lambda p: (table[(p >> np.uint64(3)).astype(np.int64)] << (p & np.uint64(7)).astype(np.uint8)) & 128 > 0
         for language, words in _by_language(batches):
-            own, pairs = words.places(language, bits)
-            goes_on = np.append(is_frequent(own), [False] * LONGEST)
-            linked = np.append(words.linked & is_frequent(pairs), [False] * LONGEST)
-            ids = np.append(words.ids, [0] * LONGEST)
-            columns = []
-            for k in range(LONGEST):
-                if k:
-                    goes_on[:len(words.ids)] &= linked[k - 1:len(words.ids) + k - 1]
-                columns.append(pa.array(ids[k:len(words.ids) + k], mask=~goes_on[:len(words.ids)]))
+            n, columns = len(words.ids), []
+            for k, (_, fits) in enumerate(words.windows(language, bits, shared.value)):
+                column, missing = np.zeros(n, np.int32), np.ones(n, bool)
+                column[:len(fits)], missing[:len(fits)] = words.ids[k:], ~fits
+                columns.append(pa.array(column, mask=missing))
             found = pa.table(columns, WORDS).group_by(WORDS, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
             for part in found.to_batches(max_chunksize=100_000):
                 texts = [words.distinct.take(part[w]).cast(pa.string()) for w in WORDS]
@@ -154,7 +150,10 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, table_bits: int =
     The row of size 0 counts all words of a language.
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    windows = _windows(docs, _frequent_places(docs, min_count, table_bits), table_bits)
+    tables: list[np.ndarray] = []
+    for _ in range(LONGEST // 2):
+        tables.append(_frequent(docs, min_count, table_bits, tables))
+    windows = _windows(docs, tables, table_bits)
     counts = docs.sparkSession.sql(
         f"SELECT lang, {', '.join(WORDS)}, CAST(SUM(n) AS BIGINT) AS n, grouping_id() AS summed "
         f"FROM {{windows}} GROUP BY lang, ROLLUP({', '.join(WORDS)})", windows=windows)
