@@ -29,14 +29,21 @@ import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.packing import packed_numbers, unpacked_numbers
-from tidewater.llm.text import slices
+from tidewater.llm.text import raw, slices
 
 #: How the vocabulary's texts were split into words before their bytes were paired.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_BYTES = 32 << 20
+#: Bits of a number that tells a task's blocks apart, and of one that tells a block's words apart.
+_BLOCK_BITS, _WORD_BITS = 14, 28
+#: Text whose words are split at once; each word takes far more memory than in the text.
+_SPLIT_BYTES = 1 << 20
+#: Words whose ids are put together at once.
+_RUN_WORDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,23 +61,24 @@ def _encoder(ranks: frozenset) -> tiktoken.Encoding:
 def _spelled(docs: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
     """``docs`` in blocks: the distinct words, most frequent first, and the words of all texts as numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, number, held, size = regex.compile(pattern).findall, TaskContext.get().partitionId() << 32, [], 0
+        split, number, held, size = regex.compile(pattern).findall, TaskContext.get().partitionId() << _BLOCK_BITS, [], 0
 
         def block() -> pa.RecordBatch:
             words = pa.chunked_array([w for _, _, w in held]).unify_dictionaries()
             distinct = words.chunk(0).dictionary
-            ids = np.concatenate([c.indices.to_numpy() for c in words.chunks])
-            order = np.argsort(-np.bincount(ids, minlength=len(distinct)), kind="stable")
+            counts = sum(np.bincount(c.indices.to_numpy(), minlength=len(distinct)) for c in words.chunks)
+            order = np.argsort(-counts, kind="stable")
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order))
+            numbers = np.concatenate([rank[c.indices.to_numpy()] for c in words.chunks])
             return pa.RecordBatch.from_pydict({
                 "block": [number], "doc_ids": [[i for d, _, _ in held for i in d]],
                 "lengths": [np.concatenate([n for _, n, _ in held])],
                 "words": pa.ListArray.from_arrays([0, len(order)], distinct.take(pa.array(order))),
-                "size": [len(ids)], "numbers": [packed_numbers(rank[ids])]})
+                "size": [len(numbers)], "numbers": [packed_numbers(numbers)]})
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=_SPLIT_BYTES):
                 lists = [split(t) if t else [] for t in part["text"].to_pylist()]
                 words = pa.array([w for x in lists for w in x], pa.string()).dictionary_encode()
                 held.append((part["doc_id"].to_pylist(), np.array([len(x) for x in lists], np.int64), words))
@@ -88,6 +96,7 @@ def _spelled(docs: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs``; ids are little-endian unsigned 32-bit integers."""
     shared = docs.sparkSession.sparkContext.broadcast(frozenset(ranks.items()))
+    kind = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
     blocks = _spelled(docs, pattern, block_bytes)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,33 +105,39 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, blo
             found = []
             for word in batch["word"].to_pylist():
                 if word != last:  # equal words stand in a row
-                    last, ids = word, np.array(encoder.encode_ordinary(word), "<u4").tobytes()
+                    last, ids = word, np.array(encoder.encode_ordinary(word), kind).tobytes()
                 found.append(ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch["block"], batch["number"], pa.array(found, pa.binary())], ["block", "number", "ids"])
+            block, number = np.divmod(batch["slot"].to_numpy(), 1 << _WORD_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(number.astype(np.int32)), pa.array(found, pa.binary())],
+                                             ["block", "number", "ids"])
 
-    words = blocks.selectExpr("block", "posexplode(words) AS (number, word)").repartition("word").sortWithinPartitions("word")
+    slot = F.shiftleft("block", _WORD_BITS) + F.col("number")
+    words = (blocks.select("block", F.posexplode("words").alias("number", "word")).select(slot.alias("slot"), "word")
+             .repartition("word").sortWithinPartitions("word"))
     encoded = words.mapInArrow(encode_words, "block long, number int, ids binary")
 
     def assemble(own: pa.Table, found: pa.Table) -> pa.Table:
         numbers, = unpacked_numbers(own["numbers"][0].as_py(), own["size"][0].as_py(), np.uint32)
-        place = np.empty(len(found), np.int64)
-        place[found["number"].to_numpy()] = np.arange(len(found))
-        tokens = found["ids"].combine_chunks().cast(pa.large_binary()).take(pa.array(place[numbers]))
-        return pa.table({"doc_id": own["doc_ids"].combine_chunks().flatten(),
-                         "ids": _joined(tokens, own["lengths"].combine_chunks().flatten().to_numpy())})
+        lengths = own["lengths"].combine_chunks().flatten().to_numpy()
+        ids = found["ids"].combine_chunks().cast(pa.large_binary()).take(pa.array(np.argsort(found["number"].to_numpy())))
+        parts, start = [], 0
+        for some in np.array_split(lengths, len(numbers) // _RUN_WORDS + 1):
+            end = start + int(some.sum())
+            parts.append(_joined(ids.take(pa.array(numbers[start:end])), some, kind, np.dtype("<u4")))
+            start = end
+        return pa.table({"doc_id": own["doc_ids"].combine_chunks().flatten(), "ids": pa.chunked_array(parts)})
 
     return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         assemble, T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("ids", T.BinaryType())]))
 
 
-def _joined(pieces: pa.Array, lengths: np.ndarray) -> pa.Array:
-    """Runs of ``lengths`` pieces of bytes, each run joined to one."""
-    pieces = pa.concat_arrays([pieces])
-    bounds = np.frombuffer(pieces.buffers()[1], np.int64)[:len(pieces) + 1] if len(pieces) else np.zeros(1, np.int64)
-    ends = np.ascontiguousarray(bounds[np.concatenate([[0], np.cumsum(lengths)])])
+def _joined(pieces: pa.Array, lengths: np.ndarray, kind: np.dtype = np.dtype("u1"), wanted: np.dtype = np.dtype("u1")) -> pa.Array:
+    """Runs of ``lengths`` pieces, each run joined to one; their numbers change from ``kind`` to ``wanted``."""
+    data, bounds = raw(pieces)
+    ends = bounds[np.concatenate([[0], np.cumsum(lengths)])] // kind.itemsize * wanted.itemsize
+    data = np.ascontiguousarray(data).view(kind).astype(wanted)
     return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pieces.buffers()[2] or pa.py_buffer(b"")]).cast(pa.binary())
+        pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

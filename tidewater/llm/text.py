@@ -72,7 +72,7 @@ def annotate(docs: DataFrame, name: str, fields: T.StructType,
 
 def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts (and the last ends)."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
     return data, bounds - bounds[0]
