@@ -1,6 +1,8 @@
 """Quality measures and benchmark hits against plain-Python readings of the same texts."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -46,6 +48,24 @@ def test_empty_table_gives_no_rows(spark):
     assert decontaminate.decontaminate(docs, items).count() == 0
 
 
+def test_windows_of_a_large_benchmark_take_little_memory():
+    """A full block of made-up items takes less than 300 MB while it is built."""
+    code = """
+import random, resource
+import pyarrow as pa
+from tidewater.llm.decontaminate import BLOCK_BYTES, Passages
+rng = random.Random(1)
+texts = [" ".join(str(rng.randrange(100_000)) for _ in range(200)) for _ in range(BLOCK_BYTES // 1180)]
+items = pa.table({"item_id": [str(k) for k in range(len(texts))], "text": texts})
+peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+before = peak()
+found = Passages(items)
+assert len(found.by_width[10][0]) > 2_000_000
+print((peak() - before) // 1024)
+"""
+    assert int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout) < 300
+
+
 def hits(text, items):
     found = PLAIN_WORD.findall((text or "").translate(LOWER))
     marked, owners = set(), set()

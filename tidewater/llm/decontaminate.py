@@ -19,7 +19,6 @@ reported.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,30 +46,35 @@ HITS = T.StructType([
 
 
 class Passages:
-    """The windows of some benchmark items, ready to be looked up."""
+    """The windows of some benchmark items, ready to be looked up.
 
-    def __init__(self, items: list[tuple[str | None, str]], window_words: int = WINDOW_WORDS) -> None:
-        words, rows = split_words(translated(pa.array([t for _, t in items], pa.string()), _WORDS_ONLY))
+    A window is kept as its hash, the place of its first word among all words
+    of the items, and its item.  Windows stand in the order of their hashes,
+    equal ones side by side.
+    """
+
+    def __init__(self, items: pa.Table, window_words: int = WINDOW_WORDS) -> None:
+        """``items`` has an id, or null, and a text in each row."""
+        self.names = items.column(0).to_pylist()
+        words, rows = split_words(translated(pa.concat_arrays(items.column(1).cast(pa.large_string()).chunks or [
+            pa.array([], pa.large_string())]), _WORDS_ONLY))
         words = words.dictionary_encode()
-        self.vocabulary = words.dictionary
-        ids, sizes = words.indices.to_numpy().tolist(), np.bincount(rows, minlength=len(items))
-        self._random = np.random.default_rng(len(ids)).integers(2**63, size=len(self.vocabulary) + 1, dtype=np.uint64)
-        windows: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-        start = 0
-        for (item, _), size in zip(items, sizes.tolist()):
-            width = min(window_words, size)
-            for k in range(start, start + size - width + 1 if size else start):
-                windows[width][tuple(ids[k:k + width])].add(item)
-            start += size
+        self.vocabulary, self.words = words.dictionary, words.indices.to_numpy()
+        self._random = np.random.default_rng(len(rows)).integers(2**63, size=len(self.vocabulary) + 1, dtype=np.uint64)
+        sizes = np.bincount(rows, minlength=len(self.names))
+        widths = np.minimum(sizes, window_words)[rows]
+        left = np.cumsum(sizes)[rows] - np.arange(len(rows))  # words from here to the end of the item
         self.by_width = {}
-        for width, found in windows.items():
-            rows_of_ids = np.array(list(found), np.int64)
-            hashes = self._hash(rows_of_ids.T)
-            order = np.argsort(hashes)
-            owners = [sorted(x for x in s if x is not None) for s in found.values()]
-            if len(np.unique(hashes)) < len(hashes):
+        for width in np.unique(widths).tolist():
+            starts = np.flatnonzero((widths == width) & (left >= width)).astype(np.int32)
+            hashes = self._hash(self.words[starts + k] for k in range(width))
+            order = np.lexsort((rows[starts], hashes))
+            starts, hashes = starts[order], hashes[order]
+            same = hashes[1:] == hashes[:-1]
+            if any((self.words[starts[1:][same] + k] != self.words[starts[:-1][same] + k]).any() for k in range(width)):
                 raise ValueError("two windows share a hash")  # about once in 2**64 pairs
-            self.by_width[width] = hashes[order], rows_of_ids[order], [owners[k] for k in order]
+            again = np.append(False, same & (rows[starts[1:]] == rows[starts[:-1]]))  # twice in one item
+            self.by_width[width] = hashes[~again], starts[~again], rows[starts[~again]].astype(np.int32)
 
     def _hash(self, columns: Iterator[np.ndarray]) -> np.ndarray:
         out = np.uint64(0)
@@ -85,20 +89,21 @@ class Passages:
         ids = pc.fill_null(pc.index_in(words, value_set=self.vocabulary.cast(words.type)), -1).to_numpy().astype(np.int64)
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
         hit, items = np.zeros(len(ids) + 1, np.int64), [set() for _ in range(len(texts))]
-        for width, (hashes, wanted, owners) in self.by_width.items():
+        for width, (hashes, starts, owners) in self.by_width.items():
             if len(ids) < width:
                 continue
             at = np.flatnonzero((known[width:] - known[:-width] == width) & (rows[:len(ids) - width + 1] == rows[width - 1:]))
             keys = self._hash(ids[at + k] for k in range(width)) if len(at) else hashes[:0]
             place = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
             same = hashes[place] == keys
-            at, place = at[same], place[same]
-            same = (ids[at[:, None] + np.arange(width)] == wanted[place]).all(axis=1)
+            for k in range(width):
+                same &= ids[at + k] == self.words[starts[place] + k]
             at, place = at[same], place[same]
             np.add.at(hit, at, 1)
             np.add.at(hit, at + width, -1)
-            for row, window in np.unique(np.stack([rows[at], place]), axis=1).T.tolist():
-                items[row].update(owners[window])
+            for row, first in np.unique(np.stack([rows[at], place]), axis=1).T.tolist():
+                last = np.searchsorted(hashes, hashes[first], side="right")
+                items[row].update(self.names[k] for k in owners[first:last].tolist() if self.names[k] is not None)
         firsts = np.searchsorted(rows, np.arange(len(texts) + 1))
         return rows, firsts, np.cumsum(hit[:-1]) > 0, items
 
@@ -121,7 +126,7 @@ def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterat
     n = total // block_bytes + 1
     for k in range(n):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n)) == k)
-        yield Passages([tuple(r) for r in block.collect()], window_words)
+        yield Passages(block.toArrow(), window_words)
 
 
 def _scan(docs: DataFrame, name: str, passages: Passages, drop: tuple[str, ...], rest: bool) -> DataFrame:
