@@ -42,6 +42,8 @@ SEED = 42
 BANDS = 3
 #: Fingerprints under one variant that are compared pair by pair.
 CROWD = 64
+#: Fingerprints whose variants one task makes, on average.
+PRINTS_A_TASK = 50_000
 _VOTES = 1 << 16
 
 
@@ -87,7 +89,9 @@ def _emit(prints: DataFrame, masks: list[tuple[np.ndarray, np.ndarray, int]]) ->
                         "key": keys.view(np.int64), "far": np.full(len(keys), far, np.int32),
                         "print": np.repeat(own, len(flips)).view(np.int64)})
 
-    return prints.mapInArrow(run, "key long, far int, print long")
+    # Each row becomes hundreds, so few fingerprints make a task.
+    tasks = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), prints.count() // PRINTS_A_TASK + 1)
+    return prints.repartition(tasks, "print").mapInArrow(run, "key long, far int, print long")
 
 
 def _compare(variants: DataFrame, max_bits: int) -> DataFrame:
