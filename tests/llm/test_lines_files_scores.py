@@ -96,14 +96,14 @@ def brute_scores(rows, chosen):
     return out
 
 
-@pytest.mark.parametrize("block_words", [4_000_000, 500])
-def test_scores_equal_plain_python(spark, monkeypatch, block_words):
-    monkeypatch.setattr(domain_scores, "BLOCK_WORDS", block_words)
-    monkeypatch.setattr(domain_scores, "SHARD_WORDS", block_words)
-    rows = documents(n=60)[:-1]
+@pytest.mark.parametrize("block_words,fan_bits", [(4_000_000, 7), (500, 7), (100, 1), (100, 2)])
+def test_scores_equal_plain_python(spark, block_words, fan_bits):
+    """With few and many blocks, whose counts are added up at once or in several steps."""
+    rows = documents(n=60)
     chosen = {r[0] for r in rows if r[0] % 3 == 0}
     docs = frame(spark, rows, extra=True)
-    got = domain_scores.score(docs, spark.createDataFrame([(c,) for c in [*chosen, *chosen, None]], "doc_id long")).collect()
+    targets = spark.createDataFrame([(c,) for c in [*chosen, *chosen, None]], "doc_id long")
+    got = domain_scores.score(docs, targets, block_words=block_words, fan_bits=fan_bits).collect()
     want = {r[0]: r for r in brute_scores(rows, chosen)}
     assert len(got) == len(rows)
     for r in got:
@@ -111,6 +111,15 @@ def test_scores_equal_plain_python(spark, monkeypatch, block_words):
         assert (r["target_loss"], r["background_loss"]) == pytest.approx(want[r["doc_id"]][2:])
 
 
+def test_requests_grow_with_the_corpus_only(spark):
+    """Each step makes about as many requests for a block, however many blocks there are."""
+    for n in (20, 40, 80, 160):
+        rows = [(k, False, f"all share this and {k} {k + 1} {k + 2}") for k in range(10 * n)]
+        blocks = domain_scores._blocks(spark.createDataFrame(rows, "doc_id long, target boolean, text string").repartition(n), 1)
+        for requests, _ in domain_scores.request_levels(blocks, 2):
+            assert requests.count() <= 2 * 4 * n
+
+
 def test_rare_words_of_a_large_vocabulary_keep_their_counts(spark):
     rng = random.Random(8)
     rows = [(k, " ".join(f"w{rng.randrange(k % 2 * 60_000, k % 2 * 60_000 + 60_000)}" for _ in range(25_000)), "en", "s", 0) for k in range(8)]

@@ -10,9 +10,13 @@ models that leave its own words out.
 Counts of words and of word pairs grow with the corpus, so no task holds them
 all.  Documents are packed into blocks of word numbers, each with its own
 vocabulary.  Each block asks for the counts of its words and pairs under
-64-bit keys; keys are dealt by value to tasks that add up the blocks' counts
-and answer every block, in the order in which it asked.  Nothing that grows
-with the corpus is broadcast or sent to the driver.
+64-bit keys, with one request for each of a fixed number of key ranges.  The
+requests of a team of blocks for one range are added up and asked on together,
+again in a fixed number of narrower ranges, until one team is left.  The totals
+return the same way, in the order in which they were asked for.  So the number
+of requests follows that of the blocks, a word that every block has is added up
+in steps, and nothing that grows with the corpus is broadcast or sent to the
+driver.
 
 Defined results: a document without words has no score.  Without any target
 document, the target model is the same for every word.  Rows that repeat an
@@ -21,17 +25,18 @@ id are scored each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.joins import measured
+from tidewater.llm.packing import packed_numbers, unpacked_numbers
 from tidewater.llm.text import slices, split_words
 from tidewater.session import shared_dir
 
@@ -40,26 +45,12 @@ WORDS = 65_536
 #: Weight of the single-word model in the word-pair model, in words.
 SMOOTHING = 64.0
 BLOCK_WORDS = 1_500_000
-#: Words whose counts and pairs one group of the counts takes on average.
-SHARD_WORDS = 4_000_000
+#: A block or team asks in two to the power of so many ranges of keys; a team has about as many members.
+FAN_BITS = 7
 #: Words have odd keys, and so has the start of a text.  The key of a pair, an odd multiple of one plus the other, is even.
 _START, _FACTOR = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E3779B97F4A7C15)
 
 
-def _packed(*columns: np.ndarray) -> bytes:
-    """Columns of equal length, compressed: of each, first the lowest bytes of all numbers, then the next."""
-    planes = (np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns)
-    return pa.compress(b"".join(planes), "zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, size: int, *kinds: type) -> list[np.ndarray]:
-    """The columns of ``size`` numbers each that were packed."""
-    widths = [np.dtype(k).itemsize for k in kinds]
-    planes = np.frombuffer(pa.decompress(data, size * sum(widths), "zstd", asbytes=True), np.uint8)
-    parts = np.split(planes.reshape(sum(widths), size), np.cumsum(widths)[:-1])
-    return [np.ascontiguousarray(p.T).view(k).ravel() for p, k in zip(parts, kinds)]
-
-
 def _keyed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the distinct words, the words of all texts as indices into them, and their text numbers."""
     words, rows = split_words(pc.fill_null(texts, ""))
@@ -68,7 +59,7 @@ def _keyed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(hashes, np.uint64) | np.uint64(1), words.indices.to_numpy(), rows
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
+def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Documents ``(doc_id, target, text)`` packed into blocks of word numbers, with the keys of the block's words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, words, number, task = [], 0, 0, TaskContext.get().partitionId()
@@ -84,8 +75,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "block": [task << 32 | number], "doc_ids": [[i for h in held for i in h[0]]],
                 "targets": [[t for h in held for t in h[1]]], "lengths": [np.concatenate([h[2] for h in held])],
-                "n_keys": [len(keys)], "keys": [_packed(np.diff(keys[order], prepend=np.uint64(0)))],
-                "n_words": [len(ids)], "words": [_packed(rank[ids])]})
+                "n_keys": [len(keys)], "keys": [packed_numbers(np.diff(keys[order], prepend=np.uint64(0)))],
+                "n_words": [len(ids)], "words": [packed_numbers(rank[ids])]})
 
         for batch in batches:
             for part in slices(batch):
@@ -93,7 +84,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 held.append((part["doc_id"].to_pylist(), part["target"].to_pylist(),
                              np.bincount(rows, minlength=part.num_rows), keys, ids))
                 words += len(ids)
-                if words >= BLOCK_WORDS:
+                if words >= block_words:
                     yield block()
                     held, words, number = [], 0, number + 1
         if held:
@@ -116,9 +107,9 @@ class _Block:
         self.docs = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.targets = np.array(row["targets"], bool)
         self.chosen = self.targets[self.docs]
-        keys = np.cumsum(_unpacked(row["keys"], row["n_keys"], np.uint64)[0], dtype=np.uint64)
+        keys = np.cumsum(unpacked_numbers(row["keys"], row["n_keys"], np.uint64)[0], dtype=np.uint64)
         self.size = len(keys)  # also the number of the start of a text
-        self.words = _unpacked(row["words"], row["n_words"], np.uint32)[0].astype(np.int64)
+        self.words = unpacked_numbers(row["words"], row["n_words"], np.uint32)[0].astype(np.int64)
         ends = np.cumsum(self.lengths)[self.lengths > 0]
         self.before = np.roll(self.words, 1)
         self.before[ends - self.lengths[self.lengths > 0]] = self.size
@@ -139,64 +130,107 @@ class _Block:
         return counts[place]
 
 
-def _other_counts(blocks: DataFrame, shards: int) -> DataFrame:
-    """For every block and shard of the keys, the counts of the block's keys in all other blocks.
+REQUEST = "asker long, range long, size long, counts binary"
+
 
-    ``sums`` adds up the shard's words: the four counts, and how many distinct
-    ones there are.  Each block asks every shard, so that it gets all sums.
+def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, within: int, used: int, bits: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, cut where the next ``bits`` bits change.
+
+    All keys begin with the ``used`` bits of ``within``.
     """
+    ranges = within << bits | np.arange(1 << bits)
+    cuts = [0, *np.searchsorted(keys, np.array([int(r) << (64 - used - bits) for r in ranges[1:]], np.uint64)), len(keys)]
+    return pa.RecordBatch.from_pydict({
+        "asker": np.full(len(ranges), asker), "range": ranges, "size": np.diff(cuts),
+        "counts": [packed_numbers(np.diff(keys[i:j], prepend=np.uint64(0)), *counts[:, i:j]) for i, j in zip(cuts, cuts[1:])]})
+
+
+def _added(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of all requests, their total counts, and the place there of each key asked for."""
+    asked = [unpacked_numbers(c, n, np.uint64, *[np.int64] * 4) for c, n in zip(requests["counts"].to_pylist(), requests["size"].to_pylist())]
+    keys, place = np.unique(np.concatenate([np.cumsum(a[0], dtype=np.uint64) for a in asked]), return_inverse=True)
+    totals = [np.bincount(place, weights=np.concatenate([a[k] for a in asked]), minlength=len(keys)) for k in range(1, 5)]
+    return keys, np.array(totals, np.int64), place
+
+
+def _answers(requests: pa.Table, totals: np.ndarray, place: np.ndarray, sums: list[int]) -> pa.Table:
+    """The totals that each request asked for, with ``sums`` over all words of the range."""
+    ends, sizes = np.cumsum(requests["size"].to_numpy()), requests["size"].to_pylist()
+    found = [packed_numbers(*totals[:, place[end - n:end]]) for end, n in zip(ends, sizes)]
+    return requests.set_column(3, "counts", pa.array(found, pa.binary())).append_column(
+        "sums", pa.array([sums] * len(sizes), pa.list_(pa.int64())))
+
+
+def _ask_on(used: int, bits: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """A function that adds up a team's requests for one range and cuts them into narrower ones."""
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        keys, totals, _ = _added(group)
+        return pa.Table.from_batches([_requests(key[1].as_py(), keys, totals, key[0].as_py(), used, bits)])
+
+    return run
+
+
+def request_levels(blocks: DataFrame, bits: int) -> list[tuple[DataFrame, Column | None]]:
+    """The requests of the blocks, of teams of blocks, and so on, each with the number of the team that adds them up."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 b = _Block(row)
-                keys, counts = b.keys[b.order], b.counts[:, b.order].astype(np.uint32)
-                cuts = [0, *np.searchsorted(keys, borders), len(keys)]
-                yield pa.RecordBatch.from_pydict({
-                    "shard": np.arange(shards, dtype=np.int32), "block": np.full(shards, row["block"]), "size": np.diff(cuts),
-                    "counts": [_packed(np.diff(keys[i:j], prepend=np.uint64(0)), *counts[:, i:j]) for i, j in zip(cuts, cuts[1:])]})
-
-    def answer(table: pa.Table) -> pa.Table:
-        sizes = table["size"].to_pylist()
-        asked = [_unpacked(c, n, np.uint64, *[np.uint32] * 4) for c, n in zip(table["counts"].to_pylist(), sizes)]
-        keys, place = np.unique(np.concatenate([np.cumsum(a[0], dtype=np.uint64) for a in asked]), return_inverse=True)
-        word, others, sums = keys % 2 == 1, [], []
-        for k in range(1, 5):
-            own = np.concatenate([a[k] for a in asked])
-            total = np.bincount(place, weights=own, minlength=len(keys)).astype(np.int64)
-            others.append(total[place] - own)
-            sums.append(int(total[word].sum()))
-        ends = np.cumsum(sizes)
-        return pa.table({
-            "block": table["block"], "shard": table["shard"], "size": table["size"],
-            "counts": pa.array([_packed(*(x[end - n:end] for x in others)) for end, n in zip(ends, sizes)], pa.binary()),
-            "sums": pa.array([[*sums, int(word.sum())]] * len(sizes), pa.list_(pa.int64()))})
-
-    asked = blocks.mapInArrow(ask, "shard int, block long, size long, counts binary")
-    return asked.groupBy("shard").applyInArrow(answer, "block long, shard int, size long, counts binary, sums array<long>")
-
-
-def score(docs: DataFrame, targets: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+                yield _requests(row["block"], b.keys[b.order], b.counts[:, b.order], 0, 0, bits)
+
+    askers, levels = blocks.count(), []
+    requests = blocks.mapInArrow(ask, REQUEST)
+    while askers > 1 << bits:
+        askers = -(-askers >> bits)
+        team = F.pmod(F.xxhash64("asker"), F.lit(askers))
+        levels.append((requests, team))
+        requests = requests.groupBy("range", team.alias("team")).applyInArrow(_ask_on(bits * len(levels), bits), REQUEST)
+    return [*levels, (requests, None)]
+
+
+def _totals(blocks: DataFrame, bits: int) -> DataFrame:
+    """For every block and range of keys, the total counts of the block's keys.
+
+    ``sums`` adds up the range's words: the four counts, and how many distinct
+    ones there are.
+    """
+    def answer(group: pa.Table) -> pa.Table:
+        keys, totals, place = _added(group)
+        word = keys % 2 == 1
+        return _answers(group, totals, place, [*totals[:, word].sum(axis=1).tolist(), int(word.sum())])
+
+    def hand_down(group: pa.Table, found: pa.Table) -> pa.Table:
+        place, found = _added(group)[2], found.sort_by("range").to_pylist()
+        totals = np.concatenate([unpacked_numbers(r["counts"], r["size"], *[np.int64] * 4) for r in found], axis=1)
+        return _answers(group, totals, place, np.sum([r["sums"] for r in found], axis=0).tolist())
+
+    *below, (last, _) = request_levels(blocks, bits)
+    kind = f"{REQUEST}, sums array<long>"
+    found = last.groupBy("range").applyInArrow(answer, kind)
+    for requests, team in reversed(below):
+        above = found.groupBy(F.shiftright("range", bits).alias("range"), F.col("asker").alias("team"))
+        found = requests.groupBy("range", team.alias("team")).cogroup(above).applyInArrow(hand_down, kind)
+    return found
+
+
+def score(docs: DataFrame, targets: DataFrame, smoothing: float = SMOOTHING, block_words: int = BLOCK_WORDS,
+          fan_bits: int = FAN_BITS) -> DataFrame:
     """``(doc_id, n_words, target_loss, background_loss, score)`` for every document.
 
     ``targets`` has the ``doc_id`` of each document of the target model.
     Losses are in nats per word.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     chosen = measured(targets.select(F.col("doc_id").alias("chosen")).where("chosen IS NOT NULL").distinct())
     marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen"), "left").select(
         "doc_id", F.col("chosen").isNotNull().alias("target"), "text")
-    blocks = _blocks(marked).checkpoint()
-    # More words make more groups of counts, not larger ones.
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_words // SHARD_WORDS + 1)
+    blocks = _blocks(marked, block_words).checkpoint()
 
     def losses(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
-        b, answers = _Block(row), sorted(found.to_pylist(), key=lambda r: r["shard"])
-        b.counts[:, b.order] += np.concatenate([_unpacked(r["counts"], r["size"], *[np.int64] * 4) for r in answers], axis=1)
+        b, answers = _Block(row), sorted(found.to_pylist(), key=lambda r: r["range"])
+        b.counts[:, b.order] = np.concatenate([unpacked_numbers(r["counts"], r["size"], *[np.int64] * 4) for r in answers], axis=1)
         *sums, distinct = np.sum([r["sums"] for r in answers], axis=0)
         own_pair, own_word, own_before = b.own(b.pairs, len(b.keys)), b.own(b.words, b.size), b.own(b.before, b.size + 1)
         length, out = b.lengths[b.docs], []
@@ -212,6 +246,6 @@ def score(docs: DataFrame, targets: DataFrame, smoothing: float = SMOOTHING) ->
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": b.lengths, "target_loss": target,
                          "background_loss": background})
 
-    scored = blocks.groupBy("block").cogroup(_other_counts(blocks, shards).groupBy("block")).applyInArrow(
+    scored = blocks.groupBy("block").cogroup(_totals(blocks, fan_bits).groupBy("asker")).applyInArrow(
         losses, "doc_id long, n_words long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
