@@ -88,6 +88,8 @@ def _spelled(docs: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
                     held, size, number = [], 0, number + 1
         if held:
             yield block()
+        held = []
+        pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "block long, doc_ids array<long>, lengths array<long>, words array<string>, size long, numbers binary")
@@ -125,6 +127,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, blo
             end = start + int(some.sum())
             parts.append(_joined(ids.take(pa.array(numbers[start:end])), some, kind, np.dtype("<u4")))
             start = end
+        pa.default_memory_pool().release_unused()
         return pa.table({"doc_id": own["doc_ids"].combine_chunks().flatten(), "ids": pa.chunked_array(parts)})
 
     return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(

@@ -153,7 +153,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, table_bits: int =
     tables: list[np.ndarray] = []
     for _ in range(LONGEST // 2):
         tables.append(_frequent(docs, min_count, table_bits, tables))
-    windows = _windows(docs, tables, table_bits)
+    # Added up as they are first: the ROLLUP makes five rows of each.
+    windows = _windows(docs, tables, table_bits).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     counts = docs.sparkSession.sql(
         f"SELECT lang, {', '.join(WORDS)}, CAST(SUM(n) AS BIGINT) AS n, grouping_id() AS summed "
         f"FROM {{windows}} GROUP BY lang, ROLLUP({', '.join(WORDS)})", windows=windows)

@@ -91,7 +91,7 @@ def _emit(prints: DataFrame, masks: list[tuple[np.ndarray, np.ndarray, int]]) ->
 
     # Each row becomes hundreds, so few fingerprints make a task.
     tasks = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), prints.count() // PRINTS_A_TASK + 1)
-    return prints.repartition(tasks, "print").mapInArrow(run, "key long, far int, print long")
+    return prints.repartition(tasks).mapInArrow(run, "key long, far int, print long")
 
 
 def _compare(variants: DataFrame, max_bits: int) -> DataFrame:
