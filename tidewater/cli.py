@@ -1,8 +1,9 @@
-"""Command line: run the reports, ingest landed files, or load them into the warehouse.
+"""Command line: run the reports, ingest landed files, load them into the warehouse, or reopen its tables.
 
     python -m tidewater.cli reports --sales S --events E --output OUT [--run-id ID --resume]
     python -m tidewater.cli ingest --landing DIR --kind sales --destination T --quarantine Q
     python -m tidewater.cli warehouse --landing DIR --location TABLES
+    python -m tidewater.cli reopen --location TABLES
 
 On a cluster, ship the package (``--py-files tidewater.zip``) and submit
 this file: ``spark-submit --py-files tidewater.zip tidewater/cli.py reports ...``.
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from tidewater.plans.ingest import ingest_landed
 from tidewater.plans.pipeline import run_reports
-from tidewater.plans.warehouse import table_row_counts
+from tidewater.plans.warehouse import describe_tables, reopen, table_row_counts
 from tidewater.plans.warehouse_load import load_warehouse
 from tidewater.schemas import SUMMARY_FOLDER
 from tidewater.session import build_session
@@ -49,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="landing folder")
     load.add_argument("--location", required=True, help="folder for the tables' files")
     load.add_argument("--at", type=int, help="pin the processing timestamp (epoch seconds)")
+    again = sub.add_parser("reopen", help="make the tables of a warehouse folder readable by name again")
+    again.add_argument("--location", required=True, help="folder with the tables' files")
     return parser
 
 
@@ -67,6 +70,8 @@ def main(argv: list[str] | None = None) -> int:
             lines = read_landed_files(spark, args.landing)
             names = load_warehouse(spark, lines, args.location, landing_area=args.landing, at=args.at)
             table_row_counts(spark, names).show(truncate=False)
+        elif args.command == "reopen":
+            describe_tables(spark, reopen(spark, args.location)).show(1000, truncate=False)
         else:
             lines = read_landed_files(spark, args.landing)
             table = ingest_landed(spark, lines, args.kind, args.destination, args.quarantine,

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.arrival import with_arrival_order
 from tidewater.plans import reports as R
-from tidewater.plans import rollups, trends
+from tidewater.plans import rollups, trends, visits
+from tidewater.plans.cleaning import clean_sales
+from tidewater.plans.prices import price_quantiles as quartiles
+from tidewater.plans.prices import store_price_summaries
+from tidewater.session import new_work_dir
 from tidewater.sources.tables import sales_records, user_events
 
 
@@ -131,3 +137,28 @@ def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visitors go from one page to another within a session."""
     return trends.page_transitions(user_events(spark, data_dir))
+
+
+def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the page of the user's latest click before it."""
+    return visits.order_attribution(user_events(spark, data_dir))
+
+
+def inferred_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits rebuilt from the pauses between each user's events."""
+    return visits.inferred_sessions(user_events(spark, data_dir))
+
+
+def price_quantiles(spark: SparkSession, data_dir: str, first_day: datetime.date | None = None,
+                    last_day: datetime.date | None = None) -> DataFrame:
+    """Store the daily price summaries, then answer a period from them."""
+    folder = f"{new_work_dir(spark, 'prices')}/price_summaries"
+    store_price_summaries(sales_records(spark, data_dir), folder)
+    return quartiles(spark, folder, first_day, last_day)
+
+
+def clean_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned sales table and return it as written."""
+    folder = f"{new_work_dir(spark, 'clean')}/sales_records"
+    clean_sales(sales_records(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)

@@ -93,7 +93,8 @@ def loaded_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.loaded_row_counts(sales_records(spark, data_dir), user_events(spark, data_dir))
 
 
-def _publish_reports(spark: SparkSession, data_dir: str, run_at: int | None) -> str:
+def publish_reports(spark: SparkSession, data_dir: str, run_at: int | None = None) -> str:
+    """Publish the three reports as named tables; return the folder that holds their files."""
     base = new_work_dir(spark, "warehouse")
     with (cached(R.daily_sales_exact(sales_records(spark, data_dir))) as daily,
           cached(R.device_analysis_unsorted(user_events(spark, data_dir))) as device):
@@ -105,7 +106,7 @@ def _publish_reports(spark: SparkSession, data_dir: str, run_at: int | None) ->
 
 def warehouse_report_tables(spark: SparkSession, data_dir: str, run_at: int | None = None) -> DataFrame:
     """Publish the three reports as named tables; rows a query of each name returns."""
-    _publish_reports(spark, data_dir, run_at)
+    publish_reports(spark, data_dir, run_at)
     return table_row_counts(spark, [DAILY_SALES_FOLDER, DEVICE_ANALYSIS_FOLDER, SUMMARY_FOLDER])
 
 
@@ -160,3 +161,20 @@ def report_pipeline(spark: SparkSession, data_dir: str, run_at: int | None = Non
     result = run_reports(spark, f"{base}/input/sales_records", f"{base}/input/user_events",
                          f"{base}/output", at=run_at, input_format="csv")
     return result[SUMMARY_FOLDER]
+
+
+def _first_rows(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a table as delivered, in the order of its files and rows."""
+    rows = spark.read.parquet(path)
+    place = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    return rows.select("*", *place).where(F.col("_row") < n).orderBy("_file", "_row").limit(n).drop("_file", "_row")
+
+
+def sales_input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five sale lines as delivered."""
+    return _first_rows(spark, table_path(data_dir, "sales_records"))
+
+
+def events_input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five events as delivered."""
+    return _first_rows(spark, table_path(data_dir, "user_events"))

@@ -28,20 +28,22 @@ def session_funnel(events: DataFrame) -> DataFrame:
     """Per device type the sessions that view, then click, then order.
 
     Repeated events are dropped first; what is left of a session is small.
+    Events without a session only tell which device types there are.
     """
     kind = F.lower(F.trim("event_type"))
-    steps = events.select("device_type", "session_id", F.when(kind.isin("view", "click", "order"), kind).alias("kind"),
-                          F.col("timestamp").alias("at")).distinct()
+    steps = events.where(F.col("session_id").isNotNull()).select(
+        "device_type", "session_id", F.when(kind.isin("view", "click", "order"), kind).alias("kind"),
+        F.col("timestamp").alias("at")).distinct()
     session = Window.partitionBy("device_type", "session_id")
     first = lambda name, after=None: F.min(F.when(
         (F.col("kind") == name) & (F.lit(True) if after is None else F.col("at") >= F.col(after)), F.col("at"))).over(session)
     steps = (steps.withColumn("viewed", first("view")).withColumn("clicked", first("click", "viewed"))
              .withColumn("ordered", first("order", "clicked")))
-    sessions = steps.select("device_type", "session_id", *(
-        F.col(c).isNotNull().alias(c) for c in ("viewed", "clicked", "ordered"))).distinct()
-    counted = lambda reached: F.count(F.when(F.col("session_id").isNotNull() & reached, 1))
-    return sessions.groupBy("device_type").agg(
-        counted(F.lit(True)).alias("sessions"), *(counted(F.col(c)).alias(c) for c in ("viewed", "clicked", "ordered")))
+    reached = ("viewed", "clicked", "ordered")
+    sessions = steps.select("device_type", "session_id", *(F.col(c).isNotNull().alias(c) for c in reached)).distinct()
+    devices = events.select("device_type", F.lit(None).cast("string").alias("session_id"), *(F.lit(False).alias(c) for c in reached)).distinct()
+    return sessions.union(devices).groupBy("device_type").agg(
+        F.count("session_id").alias("sessions"), *(F.count_if(c).alias(c) for c in reached))
 
 
 def weekly_user_retention(events: DataFrame) -> DataFrame:
