@@ -7,7 +7,7 @@ A ROLLUP over the window's columns then sums the windows into the counts of
 their shorter beginnings.
 
 Most windows are rare and cannot hold a frequent phrase.  So words and pairs
-are counted first, by 64-bit codes, then the longer windows whose pairs are
+are counted first, by 64-bit codes, then the windows of three whose pairs are
 frequent.  The frequent ones are marked by their codes in two bit tables of
 fixed size, and the last pass ends every window before it becomes rare.  A rare
 window may share a bit with a frequent one; it is then counted in vain, and
@@ -40,7 +40,9 @@ LONGEST = 4
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 #: Each bit table has two to the power of so many places.
 TABLE_BITS = 27
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+#: The window sizes that each bit table marks.  Those of four words need none: few have two frequent halves of three.
+TABLES = ((1, 2), (3,))
 #: A table is put together from parts of two to the power of so many places.
 _CHUNK_BITS = 16
 _SPACES = np.array([b in b" \t.,;:!?\n\x0b\x0c\r" for b in range(256)])
@@ -69,7 +71,7 @@ class Words:
     def windows(self, language: str, bits: int, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one word, then two and more: each window's code, and whether it may be frequent.
 
-        Each of ``tables`` serves two sizes.  A code's first ``bits`` bits are its place there.
+        ``tables`` are the first of ``TABLES``.  A code's first ``bits`` bits are its place there.
         """
         seed = np.uint64(xxhash.xxh64_intdigest(language))
         own = ((self._hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15))[self.ids]
@@ -81,9 +83,9 @@ class Words:
                 fits = fits[:-1] & fits[1:]
             if size == 2:
                 fits &= self.linked
-            if size <= 2 * len(tables):
+            for table in (t for t, sizes in zip(tables, TABLES) if size in sizes):
                 places = (codes >> np.uint64(64 - bits)).astype(np.uint32)
-                fits &= tables[(size - 1) // 2][places >> 3] << (places & 7).astype(np.uint8) & 128 > 0
+                fits &= table[places >> 3] << (places & 7).astype(np.uint8) & 128 > 0
             yield codes, fits
 
 
@@ -95,16 +97,17 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
                 found = Words(texts)
                 if len(found.ids):
                     yield language, found
+    pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
 
 def _frequent(docs: DataFrame, min_count: int, bits: int, earlier: list[np.ndarray]) -> np.ndarray:
-    """The next bit table, which marks the windows of the next two sizes that occur ``min_count`` times."""
-    shared, sizes = docs.sparkSession.sparkContext.broadcast(earlier), slice(2 * len(earlier), 2 * len(earlier) + 2)
+    """The next bit table, which marks the windows of its sizes that occur ``min_count`` times."""
+    shared, sizes = docs.sparkSession.sparkContext.broadcast(earlier), TABLES[len(earlier)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words in _by_language(batches):
-            windows = list(words.windows(language, bits, shared.value))[sizes]
-            codes, n = np.unique(np.concatenate([codes[fits] for codes, fits in windows]), return_counts=True)
+            windows = enumerate(words.windows(language, bits, shared.value), 1)
+            codes, n = np.unique(np.concatenate([codes[fits] for size, (codes, fits) in windows if size in sizes]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
     def mark(key: tuple, group: pa.Table) -> pa.Table:
@@ -151,7 +154,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, table_bits: int =
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     tables: list[np.ndarray] = []
-    for _ in range(LONGEST // 2):
+    for _ in TABLES:
         tables.append(_frequent(docs, min_count, table_bits, tables))
     # Added up as they are first: the ROLLUP makes five rows of each.
     windows = _windows(docs, tables, table_bits).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
