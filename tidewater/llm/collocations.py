@@ -125,9 +125,9 @@ def _frequent(docs: DataFrame, min_count: int, bits: int, earlier: list[np.ndarr
 
 
 def _windows(docs: DataFrame, tables: list[np.ndarray], bits: int) -> DataFrame:
-    """``(lang, w1, ..., w4, n)``: how often each word stands before the next ones, as far as they may be frequent.
+    """``(lang, window, n)``: how often each word stands before the next ones, as far as they may be frequent.
 
-    Words that are too rare are counted together, without a name.
+    Words that are too rare are counted together, as the empty window.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tables)
 
@@ -141,10 +141,12 @@ def _windows(docs: DataFrame, tables: list[np.ndarray], bits: int) -> DataFrame:
             found = pa.table(columns, WORDS).group_by(WORDS, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
             for part in found.to_batches(max_chunksize=100_000):
                 texts = [words.distinct.take(part[w]).cast(pa.string()) for w in WORDS]
+                first = pc.fill_null(texts[0], "")  # so that every row has a text to join
+                window = pc.binary_join_element_wise(first, *texts[1:], " ", null_handling="skip")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(language, part.num_rows), *texts, part["count_all"]], ["lang", *WORDS, "n"])
+                    [pa.repeat(language, part.num_rows), window, part["count_all"]], ["lang", "window", "n"])
 
-    return docs.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+    return docs.mapInArrow(run, "lang string, window string, n long")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, table_bits: int = TABLE_BITS) -> DataFrame:
@@ -157,7 +159,9 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, table_bits: int =
     for _ in TABLES:
         tables.append(_frequent(docs, min_count, table_bits, tables))
     # Added up as they are first: the ROLLUP makes five rows of each.
-    windows = _windows(docs, tables, table_bits).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    windows = _windows(docs, tables, table_bits).groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    words = F.split(F.nullif("window", F.lit("")), " ")
+    windows = windows.select("lang", "n", *(F.get(words, F.lit(k)).alias(w) for k, w in enumerate(WORDS)))
     counts = docs.sparkSession.sql(
         f"SELECT lang, {', '.join(WORDS)}, CAST(SUM(n) AS BIGINT) AS n, grouping_id() AS summed "
         f"FROM {{windows}} GROUP BY lang, ROLLUP({', '.join(WORDS)})", windows=windows)
