@@ -10,8 +10,10 @@ from tidewater.operators.arrival import with_arrival_order
 from tidewater.plans import reports as R
 from tidewater.plans import rollups, trends, visits
 from tidewater.plans.cleaning import clean_sales
+from tidewater.plans.importance import page_importance as importance
 from tidewater.plans.prices import price_quantiles as quartiles
 from tidewater.plans.prices import store_price_summaries
+from tidewater.plans.repair import repair_events
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import sales_records, user_events
 
@@ -162,3 +164,15 @@ def clean_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{new_work_dir(spark, 'clean')}/sales_records"
     clean_sales(sales_records(spark, data_dir)).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event table with missing users and sessions filled in, and return it as written."""
+    folder = f"{new_work_dir(spark, 'repair')}/user_events"
+    repair_events(user_events(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages by the visits that lead to them, directly and through other pages."""
+    return importance(user_events(spark, data_dir))
