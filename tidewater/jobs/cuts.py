@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.arrival import with_arrival_order
 from tidewater.plans import reports as R
-from tidewater.plans import rollups, trends, visits
+from tidewater.plans import audiences, rollups, trends, visits
 from tidewater.plans.cleaning import clean_sales
 from tidewater.plans.importance import page_importance as importance
+from tidewater.plans.page_sets import frequent_page_sets as page_sets
 from tidewater.plans.prices import price_quantiles as quartiles
 from tidewater.plans.prices import store_price_summaries
 from tidewater.plans.repair import repair_events
@@ -176,3 +177,26 @@ def event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages by the visits that lead to them, directly and through other pages."""
     return importance(user_events(spark, data_dir))
+
+
+def report_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report with subtotals per date, per region and overall."""
+    return rollups.report_subtotals(R.daily_sales_exact(sales_records(spark, data_dir)))
+
+
+def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with at least a thousandth of all events."""
+    return audiences.heavy_users(user_events(spark, data_dir))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str, first_day: datetime.date | None = None,
+                     last_day: datetime.date | None = None) -> DataFrame:
+    """Store the daily audiences, then compare the device types' users of a period."""
+    folder = f"{new_work_dir(spark, 'audiences')}/audiences"
+    audiences.store_audiences(user_events(spark, data_dir), folder)
+    return audiences.audience_overlap(spark, folder, first_day, last_day)
+
+
+def frequent_page_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of pages that many sessions visited together."""
+    return page_sets(user_events(spark, data_dir))

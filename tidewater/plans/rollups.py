@@ -39,6 +39,20 @@ def _sales_measures() -> dict:
     )
 
 
+def report_subtotals(daily: DataFrame) -> DataFrame:
+    """The daily report with its subtotals per date, per region and overall, in one pass.
+
+    ``level`` tells which rows are subtotals, because a null date or region is
+    also a group of its own.  ``daily`` is the exact daily aggregate, so
+    subtotals add up the rounded revenues that the report shows.
+    """
+    level = F.element_at(F.array(*map(F.lit, ("date and region", "date", "region", "overall"))), F.grouping_id().cast("int") + 1)
+    totals = daily.cube("date", "region").agg(
+        level.alias("level"), sum_long("total_quantity").alias("total_quantity"),
+        to_double(F.sum("total_revenue")).alias("total_revenue"), sum_long("transaction_count").alias("transaction_count"))
+    return totals.select("level", "date", "region", "total_quantity", "total_revenue", "transaction_count")
+
+
 def region_sales_totals(daily: DataFrame) -> DataFrame:
     """Per region: quantity, summed rounded daily revenue, sale days, transactions.
 
@@ -226,6 +240,14 @@ _DAILY = """daily AS (
   FROM sales_records GROUP BY date, region
 )"""
 
+REPORT_SUBTOTALS_SQL = f"""
+WITH {_DAILY}
+SELECT CASE GROUPING(date, region) WHEN 0 THEN 'date and region' WHEN 1 THEN 'date' WHEN 2 THEN 'region' ELSE 'overall' END AS level,
+       date, region, CAST(SUM(q) AS BIGINT) AS total_quantity, CAST(SUM(r) AS DOUBLE) AS total_revenue,
+       CAST(SUM(n) AS BIGINT) AS transaction_count
+FROM daily GROUP BY CUBE (date, region)
+"""
+
 REGION_SALES_TOTALS_SQL = f"""
 WITH {_DAILY}
 SELECT region, CAST(SUM(q) AS BIGINT) AS total_quantity, CAST(SUM(r) AS DOUBLE) AS total_revenue,
