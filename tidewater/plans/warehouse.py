@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.sources.fs import hadoop_fs, is_complete, is_within, qualified
 
 
-def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def publish(df: DataFrame, name: str, path: str | None = None, bucket_by: str | None = None,
+            buckets: int = 64) -> DataFrame:
     """Create or replace table ``name`` with the rows of ``df``; return the table.
 
     ``path`` places the table's files explicitly (an external table), which
     keeps them where every executor and later sessions can read them.
-    Publishing again replaces the table and never appends.
+    Publishing again replaces the table and never appends.  With ``bucket_by``
+    the table is cut into ``buckets`` by that column, so later joins on it
+    need no shuffle of the table.
     """
     writer = df.write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
