@@ -15,6 +15,7 @@ from tidewater.plans.page_sets import frequent_page_sets as page_sets
 from tidewater.plans.prices import price_quantiles as quartiles
 from tidewater.plans.prices import store_price_summaries
 from tidewater.plans.repair import repair_events
+from tidewater.plans.unusual import unusual_sales_days as unusual_days
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import sales_records, user_events
 
@@ -200,3 +201,8 @@ def audience_overlap(spark: SparkSession, data_dir: str, first_day: datetime.dat
 def frequent_page_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of pages that many sessions visited together."""
     return page_sets(user_events(spark, data_dir))
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a region's revenue is far from its usual one."""
+    return unusual_days(R.daily_sales_exact(sales_records(spark, data_dir)))
