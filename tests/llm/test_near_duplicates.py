@@ -58,6 +58,14 @@ def test_links_connect_all_near_fingerprints(spark, max_bits):
     assert {p: found.get(p, p) for p, in signed} == want
 
 
+def test_variants_of_crowded_fingerprints_are_never_broadcast(spark):
+    crowd = [(1 << a | 1 << b,) for a in range(20) for b in range(20, 40)]
+    links = simhash.fingerprint_links(spark.createDataFrame(crowd, "print long"))
+    assert links.count() and links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(k, k + 1) for k in range(100, 180)] + [(7, k) for k in range(200, 400)] + [(5, 5), (9, 8), (8, 9)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

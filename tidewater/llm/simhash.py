@@ -127,7 +127,8 @@ def _compare(variants: DataFrame, max_bits: int) -> DataFrame:
 def _star_links(variants: DataFrame) -> DataFrame:
     """Link all fingerprints sharing a key to one that is within the smaller half of the radius."""
     nearest = (variants.where("far = 0").groupBy("key").agg(F.min("print").alias("a")))
-    return variants.join(nearest, "key").select("a", F.col("print").alias("b")).where("a <> b").distinct()
+    # Spark sizes the variants by their few fingerprints and would broadcast them through its driver.
+    return variants.join(nearest.hint("merge"), "key").select("a", F.col("print").alias("b")).where("a <> b").distinct()
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
