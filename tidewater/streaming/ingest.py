@@ -36,7 +36,7 @@ def start_landed_ingest(spark: SparkSession, kind: str, landing_folder: str, des
     """Start ingesting the ``kind`` files landing in ``landing_folder``.
 
     With ``available_now`` the query takes every file present, in batches
-    of ``files_per_batch``, and stops; otherwise it keeps running and
+    of limited size or of ``files_per_batch``, and stops; otherwise it keeps running and
     picks up new files as they land.
     """
     refuse_overlap(spark, landing_folder, destination, quarantine, checkpoint)
