@@ -43,6 +43,15 @@ def test_event_round_trip_keeps_microseconds_and_nulls(spark, scratch):
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
 
+def test_a_parallel_write_cuts_large_partitions_into_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tidewater.sources.csv.FILE_ROWS", 4)
+    df = _sales(spark).coalesce(1)
+    write_csv(df, f"{scratch}/s", single_file=False)
+    assert len(_part_files(f"{scratch}/s")) == -(-df.count() // 4)
+    back = read_csv(spark, f"{scratch}/s", SALES_SCHEMA)
+    assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
+
+
 def test_report_is_one_sorted_headered_file_and_replaced(spark, scratch):
     sales = _sales(spark).repartition(4)
     folder = f"{scratch}/daily_sales_summary"
