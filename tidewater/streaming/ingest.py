@@ -10,6 +10,7 @@ rewrites only its own ``batch=<id>`` folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.plans.ingest import checked_once, ingested_schema
-from tidewater.plans.landing import checked_records, rejected_rows, valid_rows
+from tidewater.plans.landing import rejected_rows, valid_rows
 from tidewater.sources.fs import refuse_overlap
 from tidewater.sources.landing import BLOCK_LINES, landed_kind
 from tidewater.streaming.snapshots import batch_folder
@@ -29,6 +30,24 @@ LOG_SCHEMA = T.StructType([
     T.StructField("valid_records", T.LongType()), T.StructField("rejected_records", T.LongType())])
 
 
+def sized_by_data(ingest: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``ingest`` for ``foreachBatch``, with shuffles sized by their data.
+
+    Spark turns this off in a stream's own session, because state needs fixed
+    partitions.  An ingest keeps no state, and a small batch would otherwise
+    run as many tasks, and write as many files, as a large one.
+    """
+    def run(files: DataFrame, batch_id: int) -> None:
+        conf, key = files.sparkSession.conf, "spark.sql.adaptive.enabled"
+        before = conf.get(key)
+        conf.set(key, "true")
+        try:
+            ingest(files, batch_id)
+        finally:
+            conf.set(key, before)
+    return run
+
+
 def start_landed_ingest(spark: SparkSession, kind: str, landing_folder: str, destination: str,
                         quarantine: str, checkpoint: str, files_per_batch: int | None = None,
                         available_now: bool = True,
@@ -42,17 +61,15 @@ def start_landed_ingest(spark: SparkSession, kind: str, landing_folder: str, des
     refuse_overlap(spark, landing_folder, destination, quarantine, checkpoint)
 
     def ingest_batch(files: DataFrame, batch_id: int) -> None:
-        checked = checked_records(numbered_batch(files, landing_folder), kind, block_lines).persist()
-        try:
+        lines = numbered_batch(files, landing_folder)
+        with checked_once(files.sparkSession, lines, kind, block_lines) as checked:
             valid_rows(checked, kind).write.mode("overwrite").parquet(
                 batch_folder(destination, batch_id))
             rejected_rows(checked).write.mode("overwrite").parquet(
                 batch_folder(quarantine, batch_id))
-        finally:
-            checked.unpersist()
 
     writer = (landed_file_stream(spark, landing_folder, files_per_batch).writeStream
-              .foreachBatch(ingest_batch).option("checkpointLocation", checkpoint))
+              .foreachBatch(sized_by_data(ingest_batch)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
     return writer.start()
@@ -93,7 +110,7 @@ def start_folder_ingest(spark: SparkSession, landing_folder: str, output: str, c
             lines.unpersist()
 
     writer = (landed_file_stream(spark, landing_folder, files_per_batch).writeStream
-              .foreachBatch(ingest_batch).option("checkpointLocation", checkpoint))
+              .foreachBatch(sized_by_data(ingest_batch)).option("checkpointLocation", checkpoint))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return writer.trigger(**trigger).start()
 
