@@ -7,7 +7,7 @@ import xxhash
 
 from tests.llm.samples import SCHEMA, documents, frame, same_rows
 from tidewater.llm import simhash
-from tidewater.llm.components import connected_components
+from tidewater.llm.components import _star, connected_components
 
 
 def brute_print(text):
@@ -66,6 +66,15 @@ def test_variants_of_crowded_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_component_steps_broadcast_nothing(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(50)], "a long, b long")
+    for larger in (True, False):
+        step = _star(links, larger)
+        assert step.count() and step.collect()
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(k, k + 1) for k in range(100, 180)] + [(7, k) for k in range(200, 400)] + [(5, 5), (9, 8), (8, 9)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

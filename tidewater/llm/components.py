@@ -10,15 +10,15 @@ from tidewater.session import shared_dir
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or the smaller) neighbours of each node to its smallest one."""
-    both = links.union(links.select("b", "a")).toDF("a", "b")
+    pair = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    both = links.select(F.inline(F.array(pair("a", "b"), pair("b", "a"))))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    joined = both.join(least, "a")
+    # Every step has such a join; broadcasting them would pile up in Spark's driver.
+    joined = both.join(least.hint("merge"), "a")
     if larger:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        below = joined.where("b < a")
-        out = below.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
-            below.select("a", F.col("least").alias("b")))
+        out = joined.where("b < a").select(F.inline(F.array(pair("b", "least"), pair("a", "least"))))
     return out.where("a <> b").distinct()
 
 
@@ -37,6 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (now := state(links)) != before:
         before = now
-        links = _star(_star(links, True), False).checkpoint()
+        # A star reads its links twice, so each is stored before the next one is made.
+        links = _star(_star(links, True).checkpoint(), False).checkpoint()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select("b", "b").distinct())
