@@ -14,7 +14,9 @@ other in the order of their texts' hashes.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +37,9 @@ CHAPTER_TOKENS = 8 << 20
 REMEMBERED_WORDS = 1_000_000
 #: Stands between words that are tokenized together.
 _BORDER = "\x01"
+#: Marks that are cut off the end of a word and tokenized by themselves.
+_MARKS = ".,;:!?"
+_LETTERS_AND_DIGITS = frozenset(string.ascii_letters + string.digits)
 
 _BLOCK = pa.struct([("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()),
                     ("lanes", pa.int32()), ("words", pa.binary()), ("states", pa.binary()),
@@ -49,7 +54,9 @@ class WordTokenizer:
     """A tokenizer that drops white space, applied word by word.
 
     No token of such a tokenizer spans white space, so the ids of a text are
-    those of its words in turn, and words that recur are tokenized once.
+    those of its words in turn, and words that recur are tokenized once.  So
+    are words that differ only in capitals or in the marks at their end, if the
+    tokenizer makes no difference either.
     """
 
     def __init__(self, definition: str) -> None:
@@ -62,19 +69,32 @@ class WordTokenizer:
             raise ValueError("this tokenizer keeps white space")
         self._border = self._tokenizer.encode(_BORDER, add_special_tokens=False).ids
         self._known: dict[str, bytes] = {}
+        self._ends = self._word_ends(json.loads(definition)["model"].get("end_of_word_suffix"))
+
+    def _word_ends(self, suffix: str | None) -> np.ndarray | None:
+        """Which ids close a word, if the tokenizer marks them, lowers capitals and cuts marks off words."""
+        vocabulary = self._tokenizer.get_vocab()
+        if not suffix or any(len(t) == 1 and t + suffix not in vocabulary for t in vocabulary):
+            return None
+        ids = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+        marked = [(c, m) for c in sorted(_LETTERS_AND_DIGITS) for m in _MARKS]
+        if ids(string.ascii_uppercase) != ids(string.ascii_lowercase) or (
+                ids(" ".join(c + m for c, m in marked)) != ids(" ".join(f"{c} {m}" for c, m in marked))):
+            return None
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
+        return ends
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
         words, rows = split_words(texts)
         words = words.dictionary_encode()
-        spelled = words.dictionary.to_pylist()
+        spelled = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        new = [w for w in spelled if w not in self._known]
-        for start in range(0, len(new), 1000):
-            self._learn(new[start:start + 1000])
+        self._learn([w for w in spelled if w not in self._known])
         each = [self._known[w] for w in spelled]
-        ids, sizes = np.frombuffer(b"".join(each), np.uint32), np.array([len(x) // 4 for x in each], np.int64)
+        ids, sizes = np.frombuffer(b"".join(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each)) // 4
         order = words.indices.to_numpy()
         lengths = sizes[order]
         ends = np.cumsum(lengths)
@@ -82,19 +102,50 @@ class WordTokenizer:
         out = ids[np.repeat(first - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
         return out, np.bincount(rows, weights=lengths, minlength=len(texts)).astype(np.int64)
 
-
     def _learn(self, words: list[str]) -> None:
-        """Tokenize new words, in one go if no token but the border's own stands at the borders."""
-        joined = self._tokenizer.encode_batch_fast([f" {_BORDER} ".join(words)], add_special_tokens=False)[0]
-        ids = np.array(joined.ids, np.uint32)
-        borders = np.flatnonzero(ids == self._border[0])
-        if len(self._border) == 1 and len(borders) == len(words) - 1:
-            data, ends = ids.tobytes(), [*(4 * borders).tolist(), 4 * len(ids)]
-            starts = [0, *(e + 4 for e in ends[:-1])]
-            self._known.update((w, data[a:b]) for w, a, b in zip(words, starts, ends))
-        else:
-            for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, np.uint32).tobytes()
+        """Tokenize new words, or put them together from parts that may be known."""
+        if self._ends is None:
+            return self._tokenize(words)
+        self._known[""] = b""
+        stems, tails = [], []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if stem[-1:] not in _LETTERS_AND_DIGITS:
+                stem = word
+            tails.append(word[len(stem):])
+            stems.append(stem.lower() if stem.isascii() and stem.isalpha() else stem)
+        new = [p for p in {*stems, *tails} if p not in self._known]
+        self._tokenize_letters([p for p in new if p.isalpha()])
+        self._tokenize([p for p in new if not p.isalpha()])
+        self._known.update((w, self._known[stem] + self._known[tail]) for w, stem, tail in zip(words, stems, tails))
+
+    def _tokenize_letters(self, words: list[str]) -> None:
+        """Tokenize words of letters in one go, told apart by the ids that close a word."""
+        for start in range(0, len(words), 1000):
+            some = words[start:start + 1000]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            if len(ends) == len(some):
+                self._remember(some, ids, [0, *ends[:-1].tolist()], ends.tolist())
+            else:  # the tokenizer cuts one of them
+                self._tokenize(some)
+
+    def _tokenize(self, words: list[str]) -> None:
+        """Tokenize words, in one go if no token but the border's own stands at the borders."""
+        for start in range(0, len(words), 1000):
+            some = words[start:start + 1000]
+            joined = self._tokenizer.encode_batch_fast([f" {_BORDER} ".join(some)], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, np.uint32)
+            borders = np.flatnonzero(ids == self._border[0])
+            if len(self._border) == 1 and len(borders) == len(some) - 1:
+                self._remember(some, ids, [0, *(borders + 1).tolist()], [*borders.tolist(), len(ids)])
+            else:
+                for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                    self._known[word] = np.array(found.ids, np.uint32).tobytes()
+
+    def _remember(self, words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+        data = ids.tobytes()
+        self._known.update((w, data[4 * a:4 * b]) for w, a, b in zip(words, starts, ends))
 
 
 @lru_cache(maxsize=2)
