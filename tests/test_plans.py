@@ -62,3 +62,23 @@ def test_distinct_counts_pre_aggregate_on_key_and_value(spark, sf001):
     assert partial
     assert any("Exchange hashpartitioning(user_id" in line and "session_id" in line
                for line in above)
+
+
+def _shuffles(df):
+    return [line for line in _plan(df).splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_rows_are_not_grouped_in_memory_before_their_shuffle(spark, sf001):
+    from tidewater.plans import rollups as U
+    for df in (U.page_event_analysis(user_events(spark, sf001)),):
+        lines = _plan(df).splitlines()
+        scans = [i for i, line in enumerate(lines) if "Scan parquet" in line]
+        assert scans
+        for scan in scans:
+            below = lines[max(i for i in range(scan) if "Exchange" in lines[i]):scan]
+            assert "REPARTITION_BY_NUM" in below[0] and not any("HashAggregate" in line for line in below)
+
+
+def test_partitions_follow_the_number_of_rows():
+    from tidewater.operators.spread import partitions_for
+    assert [partitions_for(n) for n in (0, 50_001, 20_000_000, 400_000_000, 1_000_000_000)] == [1, 2, 200, 200, 500]

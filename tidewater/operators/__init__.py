@@ -12,6 +12,7 @@ from tidewater.operators.order import preview, sort_by
 from tidewater.operators.cache import cached
 from tidewater.operators.metrics import to_metrics
 from tidewater.operators.repeats import repeat_profile
+from tidewater.operators.spread import spread
 
 __all__ = [
     "aggregate",
@@ -22,6 +23,7 @@ __all__ = [
     "sum_long",
     "preview",
     "sort_by",
+    "spread",
     "cached",
     "to_metrics",
     "repeat_profile",

@@ -27,6 +27,7 @@ from tidewater.operators import (
     repeat_profile,
     row_count,
     rows,
+    spread,
     sum_long,
 )
 
@@ -123,9 +124,24 @@ def event_date(ts: str = "timestamp"):
 
 
 def page_event_analysis(events: DataFrame) -> DataFrame:
-    """Per (page, event_type): events, distinct users, distinct sessions."""
-    return aggregate(events, ["page", "event_type"],
-                     **_event_measures(("unique_users", "user_id"), ("unique_sessions", "session_id")))
+    """Per (page, event_type): events, distinct users, distinct sessions.
+
+    Few users or sessions come back to a page, so the pairs are shuffled as
+    they are and counted afterwards, users and sessions apart.  Memory then
+    follows the size of a shuffle partition, not that of a file's split.
+    """
+    keys, total = ["page", "event_type"], events.count()
+
+    def visitors(column: str) -> DataFrame:
+        return spread(events.select(*keys, column), *keys, column, rows=total).groupBy(*keys, column).agg(rows().alias("n"))
+
+    none = F.lit(0).cast("bigint")
+    users = visitors("user_id").groupBy(*keys).agg(
+        F.sum("n").alias("event_count"), F.count("user_id").alias("unique_users"), none.alias("unique_sessions"))
+    sessions = visitors("session_id").groupBy(*keys).agg(
+        none.alias("event_count"), none.alias("unique_users"), F.count("session_id").alias("unique_sessions"))
+    return users.union(sessions).groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("event_count", "unique_users", "unique_sessions")))
 
 
 def daily_device_activity(events: DataFrame) -> DataFrame:
