@@ -69,8 +69,9 @@ def _shuffles(df):
 
 
 def test_rows_are_not_grouped_in_memory_before_their_shuffle(spark, sf001):
+    from tidewater.operators import repeat_profile
     from tidewater.plans import rollups as U
-    for df in (U.page_event_analysis(user_events(spark, sf001)),):
+    for df in (U.page_event_analysis(user_events(spark, sf001)), repeat_profile(user_events(spark, sf001))):
         lines = _plan(df).splitlines()
         scans = [i for i, line in enumerate(lines) if "Scan parquet" in line]
         assert scans
