@@ -137,3 +137,11 @@ def test_cleaning_twice_changes_nothing(spark, odd):
     once = cuts.clean_sales_table(spark, odd)
     again = clean_sales(once.selectExpr("*", "explode(sequence(1, raw_rows)) AS k").drop("raw_rows", "k"))
     assert again.exceptAll(once).count() == 0 == once.exceptAll(again).count()
+
+
+def test_visits_go_on_over_hours_and_midnight_and_start_anew_within_an_hour(spark):
+    # AT plus these minutes: one visit over three hours, one that starts later in the last of them, one over midnight.
+    minutes = [0, 29, 58, 88, 118, 149, 150, 1410, 1439, 1441, 1470]
+    got = visits.inferred_sessions(spark.createDataFrame([event("a", m) for m in minutes], EVENTS_SCHEMA)).collect()
+    at = lambda m: AT + datetime.timedelta(minutes=m)
+    assert sorted(tuple(r)[1:4] for r in got) == [(at(0), at(118), 5), (at(149), at(150), 2), (at(1410), at(1470), 4)]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import wall_clock_instant
 from tidewater.operators.earlier import latest_earlier, wall_clock_hour
+from tidewater.operators.spread import spread
 
 PAUSE = "INTERVAL 30 MINUTES"
 _HOUR_MICROS = 3_600_000_000
@@ -33,16 +34,31 @@ def order_attribution(events: DataFrame) -> DataFrame:
 
 
 def inferred_sessions(events: DataFrame) -> DataFrame:
-    """Each user's events as visits, which end where more than 30 minutes pass without an event."""
-    moments = (events.where(F.col("user_id").isNotNull()).groupBy("user_id", "timestamp", "session_id")
-               .agg(F.count("*").alias("n")))
-    order, hour = ["timestamp", "session_id"], wall_clock_hour("timestamp")
-    moments = latest_earlier(moments, ["user_id"], hour, order, F.col("timestamp"), "previous")
-    started = F.when(F.expr(f"previous IS NULL OR timestamp > previous + {PAUSE}"), F.col("timestamp"))
-    moments = moments.withColumn("started", started)
-    moments = latest_earlier(moments, ["user_id"], hour, order, F.col("started"), "earlier_start")
-    return moments.groupBy("user_id", F.coalesce("started", "earlier_start").alias("visit_start")).agg(
-        F.max("timestamp").alias("visit_end"), F.sum("n").alias("event_count"),
+    """Each user's events as visits, which end where more than 30 minutes pass without an event.
+
+    Events are shuffled once, by user and hour, and cut at the pauses within
+    the hour.  One row an hour then tells whether the hour's first part goes
+    on with a visit from before, so a user who never pauses is spread over
+    many tasks.
+    """
+    timed = events.where(F.col("user_id").isNotNull()).select(
+        "user_id", "session_id", "timestamp", wall_clock_hour("timestamp").alias("hour"))
+    hourly = spread(timed, "user_id", "hour", rows=events.count())
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("timestamp")
+    paused = lambda time, before: F.expr(f"{before} IS NULL OR {time} > {before} + {PAUSE}")
+    parts = (hourly.withColumn("previous", F.lag("timestamp").over(in_hour))
+             .withColumn("part", F.max(F.when(paused("timestamp", "previous"), F.col("timestamp"))).over(in_hour))
+             .groupBy("user_id", "hour", "part", "session_id").agg(F.max("timestamp").alias("end"), F.count("*").alias("n")))
+
+    of_user = Window.partitionBy("user_id").orderBy("hour")
+    hours = (parts.groupBy("user_id", "hour").agg(F.min("part").alias("first"), F.max("part").alias("last"), F.max("end").alias("end"))
+             .withColumn("previous", F.lag("end").over(of_user)).withColumn("starts", paused("first", "previous")))
+    begun = F.when(F.col("starts") | (F.col("last") > F.col("first")), F.col("last"))
+    running = F.last(begun, ignorenulls=True).over(of_user.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select("user_id", "hour", "first", F.when(~F.col("starts"), running).alias("running"))
+    start = F.when(F.col("part") == F.col("first"), F.coalesce("running", "part")).otherwise(F.col("part"))
+    return parts.join(hours, ["user_id", "hour"]).groupBy("user_id", start.alias("visit_start")).agg(
+        F.max("end").alias("visit_end"), F.sum("n").alias("event_count"),
         F.sum(F.when(F.col("session_id").isNull(), F.col("n")).otherwise(0)).alias("unlabelled_events"),
         F.count_distinct("session_id").alias("labelled_sessions"))
 
