@@ -80,9 +80,10 @@ def test_rows_are_not_grouped_in_memory_before_their_shuffle(spark, sf001):
             assert "REPARTITION_BY_NUM" in below[0] and not any("HashAggregate" in line for line in below)
 
 
-def test_events_are_shuffled_once_for_visits(spark, sf001):
-    from tidewater.plans import visits
-    for df, keys in ((visits.inferred_sessions(user_events(spark, sf001)), ("user_id", "hour")),):
+def test_events_are_shuffled_once_for_visits_and_moves(spark, sf001):
+    from tidewater.plans import trends, visits
+    for df, keys in ((visits.inferred_sessions(user_events(spark, sf001)), ("user_id", "hour")),
+                     (trends.page_moves(user_events(spark, sf001)), ("session_id", "day"))):
         by_rows = [line for line in _shuffles(df) if "REPARTITION_BY_NUM" in line]
         assert by_rows and all(k in line for line in by_rows for k in keys)
         # The same step again for the second reader of the events, and one shuffle of what was found in them each.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.plans.trends import page_transitions
+from tidewater.plans.trends import page_moves
 
 FOLLOW = 0.85
 
@@ -18,12 +18,13 @@ def page_importance(events: DataFrame, follow: float = FOLLOW, precision: float
     move leaves, it always goes to any page.  Shares are computed again from
     those before until none changes by more than ``precision`` of itself.
     """
-    moves = page_transitions(events).select("from_page", "to_page", "move_count")
-    leaving = moves.groupBy("from_page").agg(F.sum("move_count").alias("leaving"))
-    moves = moves.join(leaving, "from_page").select("from_page", "to_page", (follow * F.col("move_count") / F.col("leaving")).alias("chance"))
+    moves = page_moves(events).groupBy("from_page", "to_page").agg(F.count("*").alias("move_count"))
     pages = events.where("session_id IS NOT NULL AND page IS NOT NULL").select("page").distinct()
     # A link from each page to itself, which nobody takes, keeps pages that no move leads to.
-    links = moves.union(pages.select("page", "page", F.lit(0.0))).checkpoint()
+    links = moves.union(pages.select("page", "page", F.lit(0)))
+    leaving = F.sum("move_count").over(Window.partitionBy("from_page"))
+    chance = F.when(F.col("move_count") > 0, follow * F.col("move_count") / leaving).otherwise(0.0)
+    links = links.select("from_page", "to_page", chance.alias("chance")).checkpoint()
     itself = F.col("from_page") == F.col("to_page")
 
     shares = links.where(itself).select(F.col("from_page").alias("page"), F.lit(0.0).alias("led"))

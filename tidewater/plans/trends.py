@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import to_double
+from tidewater.operators import spread
 
 
 def region_weekly_trend(daily: DataFrame) -> DataFrame:
@@ -57,24 +58,28 @@ def weekly_user_retention(events: DataFrame) -> DataFrame:
     return counts.select("cohort_week", "weeks_later", everyone.alias("cohort_users"), "active_users")
 
 
-def page_transitions(events: DataFrame) -> DataFrame:
-    """Per pair of pages the moves from one to the other within a session, and the sessions with one.
+def page_moves(events: DataFrame) -> DataFrame:
+    """Every move from one page to another within a session.
 
     A session's path is its distinct (time, page) pairs in order.  Each day
     of a session is put in order by itself, and the days are then linked by
     their first and last pages, so a session that never ends is not sorted
-    in one task.
+    in one task.  Events are shuffled once, by session and day.
     """
-    steps = (events.where(F.col("session_id").isNotNull() & F.col("page").isNotNull())
-             .select("session_id", F.to_date("timestamp").alias("day"), F.struct("timestamp", "page").alias("step"))
-             .distinct())
+    steps = events.where(F.col("session_id").isNotNull() & F.col("page").isNotNull()).select(
+        "session_id", F.to_date("timestamp").alias("day"), F.struct("timestamp", "page").alias("step"))
+    steps = spread(steps, "session_id", "day", rows=events.count()).distinct()
     before = F.lag("step.page").over(Window.partitionBy("session_id", "day").orderBy("step"))
     within = steps.select("session_id", before.alias("from_page"), F.col("step.page").alias("to_page"))
     days = steps.groupBy("session_id", "day").agg(F.min("step").alias("first"), F.max("step").alias("last"))
     day_before = F.lag("last.page").over(Window.partitionBy("session_id").orderBy("day"))
     between = days.select("session_id", day_before.alias("from_page"), F.col("first.page").alias("to_page"))
-    moves = within.union(between).where("from_page <> to_page")
-    return (moves.groupBy("from_page", "to_page", "session_id").agg(F.count("*").alias("moves"))
+    return within.union(between).where("from_page <> to_page")
+
+
+def page_transitions(events: DataFrame) -> DataFrame:
+    """Per pair of pages the moves from one to the other within a session, and the sessions with one."""
+    return (page_moves(events).groupBy("from_page", "to_page", "session_id").agg(F.count("*").alias("moves"))
             .groupBy("from_page", "to_page").agg(F.sum("moves").alias("move_count"), F.count("*").alias("session_count")))
 
 
