@@ -79,3 +79,10 @@ def test_non_numeric_quantity_fails_the_run(spark, scratch):
         run_reports(spark, f"{scratch}/sales", f"{scratch}/none", f"{scratch}/out", at=1,
                     input_format="csv")
     assert not os.path.exists(f"{scratch}/out/daily_sales_summary/_SUCCESS")
+
+
+def test_frames_give_the_same_reports_as_their_files(spark, sf001, scratch):
+    sales, events = _paths(sf001)
+    run_reports(spark, sales, events, f"{scratch}/paths", at=1)
+    run_reports(spark, spark.read.parquet(sales), spark.read.parquet(events), f"{scratch}/frames", at=1)
+    assert _snapshot(f"{scratch}/frames") == _snapshot(f"{scratch}/paths")

@@ -67,13 +67,14 @@ def write_summary(summary_rows: DataFrame, folder: str) -> None:
     write_csv(summary_rows, folder, order_by=("_position",), drop=("_position",))
 
 
-def run_reports(spark: SparkSession, sales_path: str, events_path: str, output_dir: str,
+def run_reports(spark: SparkSession, sales: str | DataFrame, events: str | DataFrame, output_dir: str,
                 at: int | None = None, run_id: str | None = None, resume: bool = False,
                 input_format: str = "parquet",
                 multi_line: bool = True) -> dict[str, DataFrame]:
     """Run the three reports and return them as read back from the output.
 
-    Inputs are read with their declared schemas, one scan each.  Each
+    Inputs are paths, read with their declared schemas, or frames with these
+    columns; each is scanned once.  Each
     aggregate is computed once and kept cached for its two consumers,
     its report file and the summary.  For CSV inputs ``multi_line`` is
     passed to ``read_csv``.  Returns a dict with keys
@@ -90,18 +91,19 @@ def run_reports(spark: SparkSession, sales_path: str, events_path: str, output_d
     def done(name: str) -> bool:
         return resume and is_complete(spark, folders[name])
 
+    def load(table: str | DataFrame, schema: T.StructType) -> DataFrame:
+        return table if isinstance(table, DataFrame) else read_table(spark, table, schema, input_format, multi_line)
+
     with ExitStack() as stack:
         if done(DAILY_SALES_FOLDER):
             daily = read_report(spark, folders[DAILY_SALES_FOLDER], DAILY_WRITTEN_SCHEMA)
         else:
-            sales = read_table(spark, sales_path, SALES_SCHEMA, input_format, multi_line)
-            daily = stack.enter_context(cached(daily_sales_exact(sales)))
+            daily = stack.enter_context(cached(daily_sales_exact(load(sales, SALES_SCHEMA))))
             write_daily(daily, folders[DAILY_SALES_FOLDER])
         if done(DEVICE_ANALYSIS_FOLDER):
             device = read_report(spark, folders[DEVICE_ANALYSIS_FOLDER], DEVICE_ANALYSIS_SCHEMA)
         else:
-            events = read_table(spark, events_path, EVENTS_SCHEMA, input_format, multi_line)
-            device = stack.enter_context(cached(device_analysis_unsorted(events)))
+            device = stack.enter_context(cached(device_analysis_unsorted(load(events, EVENTS_SCHEMA))))
             write_device(device, folders[DEVICE_ANALYSIS_FOLDER])
         if not done(SUMMARY_FOLDER):
             write_summary(summary(daily, device, at, order_col="_position"), folders[SUMMARY_FOLDER])
